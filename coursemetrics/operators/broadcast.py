@@ -1,0 +1,27 @@
+"""Size-checked broadcast of small join sides.
+
+A side is broadcast only after a bounded probe shows it holds at most ``max_rows`` rows;
+the probe reads at most ``max_rows + 1`` rows, so it stays cheap however large the input.
+Beyond the bound no hint is given and Spark keeps its shuffle join, which adaptive
+execution may still turn into a broadcast once it has measured the real size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for replicating a dimension to every executor: the course catalogue, title
+# list and stop list are far below it at any scale.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if max_rows > 0 and has_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
