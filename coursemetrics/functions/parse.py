@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (the very end of the text): a plain $ would also match before a
+# final line break, letting "12\r" pass as a number.
 # Decimal notation: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent. Examples: 72, 71.5, 1e2, -5, .5
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Signed integer in plain ASCII digits, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Four ASCII digits, as a calendar year.
-YEAR_PATTERN = r"^[0-9]{4}$"
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
+# Leading or trailing ASCII white space: space, tab, LF, VT, FF, CR.
+EDGE_SPACE_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def trim_space(text: Column) -> Column:
