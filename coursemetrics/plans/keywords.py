@@ -130,6 +130,11 @@ WITH {TOKENS_CTE}
 SELECT word, count(*) AS n FROM kept GROUP BY word
 """
 
+SORT_DESCENDING_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT count(*) AS n, word FROM kept GROUP BY word
+"""
+
 TOP_KEYWORDS_SQL = f"""
 WITH {TOKENS_CTE}
 SELECT count(*) AS n, word FROM kept GROUP BY word ORDER BY n DESC, word ASC LIMIT 10
