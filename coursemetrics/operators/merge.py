@@ -12,11 +12,11 @@ newest complete snapshot, so a failed write never leaves a half-merged table beh
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemetrics.sources import snapshots
+
 EVENT_KEY = ["user_id", "chapter_id", "viewed_at"]
 
 
@@ -46,42 +46,19 @@ def _as_events(merged: DataFrame) -> DataFrame:
                          F.col("in_export").alias("from_export"))
 
 
-_SNAPSHOT = re.compile(r"snapshot=(\d+)$")
-
-
-def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        m = _SNAPSHOT.search(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest complete snapshot of the merged table, or None when there is none."""
-    found = _snapshots(spark, table_path)
-    if not found:
-        return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/snapshot={found[-1]:08d}")
+    return snapshots.read_snapshot(spark, table_path)
 
 
 def upsert_events(spark: SparkSession, table_path: str, batch_events: DataFrame) -> int:
     """Merge a batch of events (log or export rows) into the table; returns the snapshot number.
 
     Rows of the batch whose triple is already present update its receipt time and export
-    flag; new triples are added. Re-running a batch yields an identical snapshot.
+    flag; new triples are added. Re-running a batch yields a table with the same rows.
     """
-    current = read_merged(spark, table_path)
+    number = (snapshots.latest_snapshot(spark, table_path) or 0) + 1
+    current = snapshots.read_snapshot(spark, table_path, before=number)
     events = batch_events if current is None else _as_events(current).unionByName(batch_events)
-    found = _snapshots(spark, table_path)
-    number = (found[-1] + 1) if found else 1
-    merge_events(events).write.mode("errorifexists").parquet(
-        f"{table_path.rstrip('/')}/snapshot={number:08d}")
+    snapshots.write_snapshot(merge_events(events), table_path, number)
     return number
