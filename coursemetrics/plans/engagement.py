@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.operators import engagement as eng
+from coursemetrics.session import scratch_dir
+from coursemetrics.sources import readers, writers
 from coursemetrics.tables import CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES, read_table
 
 # Default moment for the point-in-time score report.
@@ -113,6 +115,14 @@ def project_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("record._2._2").alias("score"))
 
 
+def course_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line): the course scores written as ``(title,(course_id,score))`` text records to a
+    folder under the shared checkpoint folder, and read back from it."""
+    folder = scratch_dir(spark, "course-score-lines")
+    writers.write_lines(writers.course_score_lines(course_scores(spark, tables_dir)), folder)
+    return readers.read_text_lines(spark, folder)
+
+
 def course_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.course_tier_counts(user_course_progress(spark, tables_dir))
 
@@ -163,6 +173,15 @@ pairs AS (
   FROM watched w JOIN totals t ON w.course_id = t.course_id
 )"""
 
+COURSE_SCORE_LINES_SQL = f"""
+WITH {PROGRESS_CTE}, scores AS (
+  SELECT course_id, CAST(sum(points) AS BIGINT) AS score FROM progress GROUP BY course_id
+)
+SELECT '(' || coalesce(t.title, 'null') || ',(' || CAST(s.course_id AS VARCHAR) || ','
+       || CAST(s.score AS VARCHAR) || '))' AS line
+FROM scores s JOIN course_titles t ON s.course_id = t.course_id
+"""
+
 USER_COURSE_PROGRESS_SQL = f"""
 WITH {PROGRESS_CTE}
 SELECT user_id, course_id, CAST(watched AS BIGINT) AS watched, CAST(total AS BIGINT) AS total,

@@ -27,9 +27,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line; column names from the header, every field as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+def read_csv_with_header(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """CSV with a header line; column names from the header, every field as text.
+
+    Spark reads an unquoted empty field as NULL and a quoted empty field as empty text;
+    ``null_value`` names another marker for NULL (such as ``\\N``).
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def read_word_list(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
