@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions import text
 from coursemetrics.operators import keywords as kw
-from coursemetrics.operators import sketches
+from coursemetrics.operators import pairs, sketches
 from coursemetrics.tables import STOP_WORDS, SUBTITLE_LINES, read_table
 
 
@@ -110,6 +110,12 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10,
     return sketches.top_frequent(tokens, "word", k, eps, "word", "est_n")
 
 
+def course_similarity_by_words(spark: SparkSession, tables_dir: str,
+                               threshold: float = 0.5) -> DataFrame:
+    counts = kw.course_word_counts(_lines(spark, tables_dir), _stop(spark, tables_dir))
+    return pairs.course_similarity_by_words(counts, threshold)
+
+
 # --- The same results in SQL over views named after the tables -------------------------
 
 TOKENS_CTE = r"""
@@ -223,3 +229,17 @@ SELECT word, count(*) AS copies,
        coalesce(regexp_full_match(word, '[a-z\t\n\x0B\f\r]*[a-z][a-z\t\n\x0B\f\r]*'), false) AS matchable
 FROM stop_words GROUP BY word
 """
+
+COURSE_SIMILARITY_BY_WORDS_SQL = f"""
+WITH {TOKENS_CTE}, counts AS (
+  SELECT course_id, word, count(*) AS n FROM kept GROUP BY course_id, word
+), norms AS (
+  SELECT course_id, sqrt(sum(n * n)) AS norm FROM counts GROUP BY course_id
+), dots AS (
+  SELECT a.course_id AS course_a, b.course_id AS course_b, sum(a.n * b.n) AS dot
+  FROM counts a JOIN counts b ON a.word = b.word AND a.course_id < b.course_id GROUP BY 1, 2
+)
+SELECT d.course_a, d.course_b, d.dot / (na.norm * nb.norm) AS cosine
+FROM dots d JOIN norms na ON d.course_a = na.course_id JOIN norms nb ON d.course_b = nb.course_id
+WHERE d.dot / (na.norm * nb.norm) >= 0.5
+"""

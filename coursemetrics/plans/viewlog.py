@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.operators import merge, sketches
+from coursemetrics.operators import merge, pairs, sketches
 from coursemetrics.operators import viewlog as vl
 from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.sources import readers
@@ -117,8 +117,29 @@ def top_chapters_approx(spark: SparkSession, tables_dir: str, k: int = 20,
     return sketches.top_frequent(views, "chapter_id", k, eps, "chapter_id", "est_views")
 
 
+def course_co_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.course_co_viewers(_views(spark, tables_dir), _chapters(spark, tables_dir))
+
+
+def similar_courses_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    return pairs.similar_courses_approx(_views(spark, tables_dir), _chapters(spark, tables_dir),
+                                        threshold)
+
+
 # --- The same results in SQL over views named after the tables -------------------------
 
+COURSE_CO_VIEWERS_SQL = """
+WITH members AS (
+  SELECT DISTINCT chapter_id, course_id FROM course_chapters WHERE course_id IS NOT NULL
+), uc AS (
+  SELECT DISTINCT v.user_id, m.course_id FROM chapter_views v JOIN members m USING (chapter_id)
+  WHERE v.user_id IS NOT NULL
+)
+SELECT a.course_id AS course_a, b.course_id AS course_b, count(*) AS shared_viewers
+FROM uc a JOIN uc b ON a.user_id = b.user_id AND a.course_id < b.course_id
+GROUP BY 1, 2
+"""
+
 CHAPTER_VIEW_STATS_SQL = """
 SELECT chapter_id, count(*) AS views, count(DISTINCT user_id) AS viewers,
        min(viewed_at) AS first_viewed_at, max(viewed_at) AS last_viewed_at
