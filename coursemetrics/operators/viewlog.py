@@ -123,27 +123,25 @@ def views_with_date(views: DataFrame) -> DataFrame:
         "received_at")
 
 
-def course_families(chapters: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def course_families(chapters: DataFrame) -> DataFrame:
     """(course_id, family_id, family_size): connected groups of courses sharing a chapter.
 
     Label propagation over the bipartite chapter-course graph: every course starts with
     its own id, each round gives every chapter the smallest label of its courses and every
     course the smallest label of its chapters, until no label changes. Each round is two
-    aggregations over the catalogue; lineage is cut with ``checkpoint`` every few rounds.
+    aggregations over the catalogue; each round's labels are checkpointed (one row per
+    course), so the plan does not grow with the number of rounds.
     Labels only ever decrease, so the loop ends after at most the graph's diameter rounds.
     """
     checkpoint_root(chapters.sparkSession)
     edges = course_memberships(chapters).cache()
     labels = edges.select("course_id").distinct().withColumn("family_id", F.col("course_id"))
-    rounds = 0
     while True:
-        rounds += 1
         chapter_labels = edges.join(labels, "course_id") \
             .groupBy("chapter_id").agg(F.min("family_id").alias("family_id"))
         new_labels = edges.join(chapter_labels, "chapter_id") \
             .groupBy("course_id").agg(F.min("family_id").alias("family_id"))
-        if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
+        new_labels = new_labels.checkpoint()
         changed = new_labels.alias("n").join(labels.alias("o"), "course_id") \
             .where(F.col("n.family_id") != F.col("o.family_id")).limit(1).count()
         labels = new_labels
