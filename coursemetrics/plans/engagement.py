@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.operators import engagement as eng
+from coursemetrics.operators.progress_table import ProgressTable
 from coursemetrics.session import scratch_dir
 from coursemetrics.sources import readers, writers
 from coursemetrics.tables import CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES, read_table
@@ -123,6 +124,15 @@ def course_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_text_lines(spark, folder)
 
 
+def user_course_progress_upsert(spark: SparkSession, tables_dir: str,
+                                batches_per_job: int = 92) -> DataFrame:
+    """Maintain the progress table day by day in a folder under the shared checkpoint
+    folder, applying every received date in order, and return it after the last batch."""
+    table = ProgressTable(spark, scratch_dir(spark, "progress-table"), _chapters(spark, tables_dir))
+    table.catch_up(_views(spark, tables_dir), batches_per_job)
+    return table.read()
+
+
 def course_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.course_tier_counts(user_course_progress(spark, tables_dir))
 

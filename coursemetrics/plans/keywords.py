@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions import text
 from coursemetrics.operators import keywords as kw
-from coursemetrics.operators import pairs, sketches
+from coursemetrics.operators import pairs, sketches, subtitles
 from coursemetrics.tables import STOP_WORDS, SUBTITLE_LINES, read_table
 
 
@@ -110,6 +110,10 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10,
     return sketches.top_frequent(tokens, "word", k, eps, "word", "est_n")
 
 
+def subtitle_cues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subtitles.subtitle_cues(_lines(spark, tables_dir))
+
+
 def course_similarity_by_words(spark: SparkSession, tables_dir: str,
                                threshold: float = 0.5) -> DataFrame:
     counts = kw.course_word_counts(_lines(spark, tables_dir), _stop(spark, tables_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from coursemetrics.operators import merge, pairs, sketches
 from coursemetrics.operators import viewlog as vl
 from coursemetrics.operators.broadcast import broadcast_if_small
-from coursemetrics.sources import readers
+from coursemetrics.session import scratch_dir
+from coursemetrics.sources import readers, writers
 from coursemetrics.tables import (CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES,
                                   VIEW_EXPORT_LINES, read_table)
 
@@ -50,8 +51,12 @@ def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def views_daily_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The view log without exact redeliveries, with its UTC viewing date."""
-    return vl.views_with_date(_views(spark, tables_dir))
+    """Archive the view log, without exact redeliveries, into one folder per UTC viewing
+    date under the shared checkpoint folder, and read the archive back."""
+    folder = scratch_dir(spark, "views-archive")
+    writers.write_daily_partitions(vl.views_with_date(_views(spark, tables_dir)), folder)
+    return spark.read.parquet(folder).select(
+        "view_date", "user_id", "chapter_id", "viewed_at", "received_at")
 
 
 def course_families(spark: SparkSession, tables_dir: str) -> DataFrame:
