@@ -33,7 +33,8 @@ def stop_list(stop_words: DataFrame) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Tokens that are not stop words (left-anti join; other tokens keep every occurrence)."""
-    return tokens.join(broadcast_if_small(stop_list(stop_words)), "word", "left_anti")
+    kept = tokens.join(broadcast_if_small(stop_list(stop_words)), "word", "left_anti")
+    return kept.select(*tokens.columns)
 
 
 def flag_stopwords(words: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -335,3 +335,45 @@ SELECT a.user_id, a.views, a.chapters, coalesce(p.courses_started, 0) AS courses
        CAST(coalesce(p.points, 0) AS BIGINT) AS points, a.first_view, a.last_view
 FROM activity a LEFT JOIN per_user p ON a.user_id = p.user_id
 """
+
+JOIN_VIEWS_CHAPTERS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT p.chapter_id, p.user_id, c.course_id FROM pairs p JOIN cat c ON p.chapter_id = c.chapter_id
+"""
+
+COUNT_WATCHED_CHAPTERS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT user_id, course_id, watched FROM watched
+"""
+
+COUNT_COURSE_CHAPTERS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT course_id, total FROM totals
+"""
+
+JOIN_WATCHED_TOTALS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT course_id, watched, total FROM progress
+"""
+
+COMPLETION_RATIO_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT course_id, ratio FROM progress
+"""
+
+BUCKET_POINTS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT course_id, ratio, points FROM progress
+"""
+
+SUM_COURSE_POINTS_SQL = f"""
+WITH {PROGRESS_CTE}
+SELECT course_id, CAST(sum(points) AS BIGINT) AS score FROM progress GROUP BY course_id
+"""
+
+JOIN_SCORES_TITLES_SQL = f"""
+WITH {PROGRESS_CTE}, scores AS (
+  SELECT course_id, CAST(sum(points) AS BIGINT) AS score FROM progress GROUP BY course_id
+)
+SELECT s.course_id, s.score, t.title FROM scores s JOIN course_titles t ON s.course_id = t.course_id
+"""

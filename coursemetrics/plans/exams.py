@@ -243,3 +243,24 @@ FROM t
 WHERE subj IS NOT NULL AND subj <> '' AND regexp_full_match(yr, '[0-9]{{4}}')
   AND qt IN ('1', '2', '3', '4') AND v BETWEEN 0 AND 100
 """
+
+SUBJECT_YEAR_PREVIEW_SQL = f"""
+WITH {PARSED_CTE}
+SELECT subject, year, avg(v) AS avg_score FROM parsed GROUP BY subject, year
+ORDER BY year ASC NULLS FIRST, subject ASC NULLS FIRST LIMIT 20
+"""
+
+PROJECT_COLUMNS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT year, subject, v AS scores FROM parsed
+"""
+
+PIVOT_AVG_SQL = f"""
+WITH {PARSED_CTE}
+SELECT year, avg(v) FILTER (WHERE subject = 'Art') AS "Art",
+       avg(v) FILTER (WHERE subject = 'Biology') AS "Biology",
+       avg(v) FILTER (WHERE subject = 'Chemistry') AS "Chemistry",
+       avg(v) FILTER (WHERE subject = 'English') AS "English",
+       avg(v) FILTER (WHERE subject = 'Math') AS "Math"
+FROM parsed GROUP BY year
+"""

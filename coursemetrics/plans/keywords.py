@@ -247,3 +247,30 @@ SELECT d.course_a, d.course_b, d.dot / (na.norm * nb.norm) AS cosine
 FROM dots d JOIN norms na ON d.course_a = na.course_id JOIN norms nb ON d.course_b = nb.course_id
 WHERE d.dot / (na.norm * nb.norm) >= 0.5
 """
+
+STRIP_NON_LETTERS_SQL = r"""
+SELECT line_id, regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g') AS line FROM subtitle_lines
+"""
+
+LOWERCASE_TEXT_SQL = r"""
+SELECT line_id, lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS line FROM subtitle_lines
+"""
+
+EXPLODE_TOKENS_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT line_id, word FROM pieces
+"""
+
+FILTER_NONBLANK_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT line_id, word FROM tokens
+"""
+
+ANTI_JOIN_STOPWORDS_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT line_id, word FROM kept
+"""
+
+SCAN_WORD_LIST_SQL = """
+SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
+"""

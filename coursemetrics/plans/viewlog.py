@@ -288,3 +288,7 @@ SELECT user_id, chapter_id, viewed_at, min(received_at) AS first_received_at,
        bool_or(from_export) AS in_export
 FROM events GROUP BY user_id, chapter_id, viewed_at
 """
+
+SPLIT_FIELDS_SQL = f"""
+SELECT user_id, chapter_id FROM ({VIEW_EXPORT_INGEST_SQL})
+"""
