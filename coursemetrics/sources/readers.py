@@ -30,8 +30,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_with_header(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """CSV with a header line; column names from the header, every field as text.
 
-    Spark reads an unquoted empty field as NULL and a quoted empty field as empty text;
-    ``null_value`` names another marker for NULL (such as ``\\N``).
+    By default an empty field, quoted or not, reads as NULL. ``null_value`` names another
+    marker for NULL (such as ``\\N``); a quoted empty field then reads as empty text.
     """
     reader = spark.read.option("header", True).option("inferSchema", False)
     if null_value is not None:
@@ -87,7 +87,7 @@ def read_export_shards(spark: SparkSession, pattern: str) -> DataFrame:
     Each shard is read whole (``wholetext``) so lines can be numbered from 1 within it;
     shards are small files. A line keeps a carriage return that preceded its line feed.
     """
-    files = spark.read.option("wholetext", True).text(pattern) \
+    files = spark.read.text(pattern, wholetext=True) \
         .select(F.input_file_name().alias("shard"), F.col("value").alias("text"))
     body = F.regexp_replace(F.col("text"), r"\n\z", "")
     lines = files.select("shard", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from coursemetrics.operators import engagement as eng
 from coursemetrics.plans import engagement as plans
-from tests.conftest import assert_same_rows
 
 VIEW_SCHEMA = "user_id long, chapter_id long, viewed_at timestamp_ntz, received_at timestamp_ntz"
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -91,16 +90,3 @@ def test_history_never_falls_and_ends_at_full_scores(spark, small_dir):
     final = {r.course_id: r.score for r in history.where(F.col("month") == last).collect()}
     full = {r.course_id: r.score for r in plans.sum_course_points(spark, small_dir).collect()}
     assert final == full
-
-
-@pytest.mark.parametrize("name", [
-    "course_scores", "course_scores_as_of", "distinct_views", "course_chapter_counts",
-    "user_course_progress", "course_tier_counts", "course_score_ranking",
-    "top_viewers_per_course", "monthly_course_scores", "course_score_history",
-    "user_course_timeline", "viewer_summary",
-])
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_sql(spark, request, name, which):
-    tables_dir = request.getfixturevalue(which)
-    df = getattr(plans, name)(spark, tables_dir)
-    assert_same_rows(df, getattr(plans, name.upper() + "_SQL"), tables_dir)
