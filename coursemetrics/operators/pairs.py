@@ -87,7 +87,7 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
     shards = max(1, math.ceil(n_entries / ENTRIES_PER_SHARD))
     numbered = base.join(index, "item").select(
         F.pmod(F.xxhash64("row_key"), F.lit(shards)).alias("shard"),
-        F.xxhash64("row_key").alias("row"),
+        F.col("row_key").alias("row"),
         (F.col("idx") / block).cast("long").alias("item_block"),
         (F.col("idx") % block).cast("long").alias("local"), "w")
     others = F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))
@@ -97,6 +97,8 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
         F.greatest("item_block", "other").alias("bj"), "row", "item_block", "local", "w")
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
                            T.StructField("dot", T.DoubleType())])
+    # Rows meet on their own key inside a task (never on a hash of it), so two row keys
+    # can never be confused.
     partial = spread.groupBy("shard", "bi", "bj").applyInPandas(
         _block_product(block, PAIRS_PER_CHUNK), schema)
     summed = partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
@@ -136,32 +138,33 @@ def course_similarity_by_words(word_counts: DataFrame, threshold: float = 0.5) -
 
 # --- MinHash signatures -----------------------------------------------------------------
 
-MERSENNE_61 = (1 << 61) - 1
-
-
 def _minhash_partials(slots: int, seed: int):
-    """Per-partition MinHash signature of every course seen in the partition."""
+    """Per-partition MinHash signature of every course seen in the partition.
+
+    Slot h hashes a user with the SplitMix64 finaliser of (user hash + seed_h), a strong
+    64-bit mixer, keeping 63 bits so signed and unsigned orders agree.
+    """
     def partials(batches):
-        rng = np.random.default_rng(seed)
-        mult = rng.integers(1, MERSENNE_61, size=slots, dtype=np.uint64)
-        add = rng.integers(0, MERSENNE_61, size=slots, dtype=np.uint64)
+        seeds = np.random.default_rng(seed).integers(0, 2 ** 63 - 1, size=slots, dtype=np.int64) \
+            .astype(np.uint64)
         best: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = (pdf["user_hash"].to_numpy().astype(np.uint64) % np.uint64(MERSENNE_61 >> 30))
-            hashes = (users[:, None] * (mult[None, :] >> np.uint64(31)) + add[None, :]) \
-                % np.uint64(MERSENNE_61)
-            frame = pd.DataFrame(hashes)
-            frame["course"] = pdf["course_id"].to_numpy()
-            for course, mins in frame.groupby("course").min().iterrows():
-                current = best.get(course)
-                values = mins.to_numpy(dtype=np.uint64)
-                best[course] = values if current is None else np.minimum(current, values)
+        with np.errstate(over="ignore"):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                z = pdf["user_hash"].to_numpy().astype(np.uint64)[:, None] + seeds[None, :]
+                z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+                z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+                z = (z ^ (z >> np.uint64(31))) >> np.uint64(1)
+                frame = pd.DataFrame(z.astype(np.int64))
+                frame["course"] = pdf["course_id"].to_numpy()
+                for course, mins in frame.groupby("course").min().iterrows():
+                    values = mins.to_numpy(dtype=np.int64)
+                    current = best.get(course)
+                    best[course] = values if current is None else np.minimum(current, values)
         if best:
             courses = list(best)
-            yield pd.DataFrame({"course_id": courses,
-                                "sig": [best[c].astype(np.int64).tolist() for c in courses]})
+            yield pd.DataFrame({"course_id": courses, "sig": [best[c].tolist() for c in courses]})
     return partials
 
 
