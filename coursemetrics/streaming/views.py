@@ -12,14 +12,10 @@ its batch id, so a batch replayed after a failure rewrites the same snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coursemetrics.functions.calendar import hour_start
 from coursemetrics.functions.points import DEFAULT_TIERS, bucket_points, completion_ratio
@@ -90,37 +86,33 @@ def read_course_scores(spark, output_path: str) -> DataFrame:
 DEDUP_KEY = ["user_id", "chapter_id", "viewed_at"]
 
 
-def _first_arrival_state():
-    """Per-event state function for ``applyInPandasWithState``: emit an event once, with the
-    earliest receipt time among the rows of the batch in which it first appears."""
-    def first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        batch = pd.concat(list(frames), ignore_index=True)
-        earliest = batch["received_at"].min()
-        state.update((True,))
-        yield pd.DataFrame({"user_id": [key[0]], "chapter_id": [key[1]],
-                            "viewed_at": [key[2]], "received_at": [earliest]})
-    return first_arrival
-
-
 def start_view_stream_dedup(views: DataFrame, output_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct view event once, keeping its first arrival.
 
-    Events are keyed by (user_id, chapter_id, viewed_at) with NULL equal to NULL (grouping
-    semantics). The seen flag per event lives in Spark's checkpointed state store, and the
-    append-mode Parquet sink commits each batch exactly once, so a restart never emits an
-    event twice.
+    Events are keyed by (user_id, chapter_id, viewed_at), NULL equal to NULL. A streaming
+    aggregation keeps, per event, the earliest ``received_at`` and the timestamps of the
+    first and latest micro-batch that carried it (``current_timestamp`` is fixed per
+    micro-batch and restored on replay). An event is new in a batch exactly when both
+    timestamps are that batch's; only those rows are appended, each batch to its own
+    folder, so a replayed batch rewrites the same rows and no event is written twice.
     """
-    schema = views.select(*DEDUP_KEY, "received_at").schema
-    out = views.select(*DEDUP_KEY, "received_at").groupBy(*DEDUP_KEY).applyInPandasWithState(
-        _first_arrival_state(), outputStructType=schema,
-        stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _start(out, checkpoint, "append", trigger, path=output_path)
+    seen = views.withColumn("batch_at", F.current_timestamp()).groupBy(*DEDUP_KEY).agg(
+        F.min("received_at").alias("received_at"),
+        F.min("batch_at").alias("first_batch_at"), F.max("batch_at").alias("last_batch_at"))
+
+    def apply_batch(updates: DataFrame, batch_id: int) -> None:
+        fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")) \
+            .select(*DEDUP_KEY, "received_at")
+        snapshots.append_batch(fresh, output_path, batch_id)
+
+    return _start(seen, checkpoint, "update", trigger, apply_batch)
+
+
+def read_deduplicated_views(spark, output_path: str, schema) -> DataFrame:
+    """All events appended by the redelivery-removal stream."""
+    table = snapshots.read_latest_per_key(spark, output_path, DEDUP_KEY, schema)
+    return table.select(*DEDUP_KEY, "received_at")
 
 
 # --- hourly chapter views ---------------------------------------------------------------
@@ -128,44 +120,35 @@ def start_view_stream_dedup(views: DataFrame, output_path: str, checkpoint: str,
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("chapter_id", T.LongType()),
     T.StructField("views", T.LongType()), T.StructField("viewers", T.LongType())])
-
-
-def _hourly_state():
-    """Per (hour, chapter) state: the running view count and the set of distinct users."""
-    def count_hour(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        views, users = (state.get[0], set(state.get[1])) if state.exists else (0, set())
-        for frame in frames:
-            views += len(frame)
-            users.update(int(u) for u in frame["user_id"].dropna())
-        state.update((views, sorted(users)))
-        yield pd.DataFrame({"window_start": [key[0]], "chapter_id": [key[1]],
-                            "views": [views], "viewers": [len(users)]})
-    return count_hour
+HOURLY_KEY = ["window_start", "chapter_id"]
 
 
 def start_hourly_chapter_views_stream(views: DataFrame, output_path: str, checkpoint: str,
                                       trigger: dict | None = None) -> StreamingQuery:
     """Count views and distinct viewers per chapter and UTC clock hour of viewing.
 
-    No row is dropped for lateness: a late row updates its (possibly old) window. State per
-    window holds the count and the window's distinct users, which is bounded by one hour of
-    one chapter's audience. Updated windows are upserted into the output table.
+    No row is dropped for lateness: a late row updates its (possibly old) window. The
+    state per window is its view count and its set of distinct users, bounded by one
+    hour of one chapter's audience. Each micro-batch appends the windows it changed to
+    the output, whose readers take every window's latest row.
     """
     keyed = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()) \
         .select(hour_start(F.col("viewed_at")).alias("window_start"), "chapter_id", "user_id")
-    state_schema = T.StructType([T.StructField("views", T.LongType()),
-                                 T.StructField("users", T.ArrayType(T.LongType()))])
-    counted = keyed.groupBy("window_start", "chapter_id").applyInPandasWithState(
-        _hourly_state(), outputStructType=HOURLY_SCHEMA, stateStructType=state_schema,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+    counted = keyed.groupBy(*HOURLY_KEY).agg(
+        F.count(F.lit(1)).alias("views"), F.collect_set("user_id").alias("users"))
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        snapshots.upsert_snapshot(updates.sparkSession, output_path, updates,
-                                  ["window_start", "chapter_id"], batch_id + 1)
+        rows = updates.select(*HOURLY_KEY, "views", F.size("users").cast("long").alias("viewers"))
+        snapshots.append_batch(rows, output_path, batch_id)
 
     return _start(counted, checkpoint, "update", trigger, apply_batch)
 
 
+def read_hourly_chapter_views(spark, output_path: str) -> DataFrame:
+    return snapshots.read_latest_per_key(spark, output_path, HOURLY_KEY, HOURLY_SCHEMA) \
+        .select(*HOURLY_KEY, "views", "viewers")
+
+
 def read_snapshot_table(spark, output_path: str, schema) -> DataFrame:
     table = snapshots.read_snapshot(spark, output_path)
     return spark.createDataFrame([], schema) if table is None else table
@@ -187,15 +170,13 @@ def start_windowed_views_with_watermark(views: DataFrame, output_path: str, chec
 
     The watermark trails the largest event time seen by ``lateness``; rows older than it
     are dropped, and state for closed windows is freed, so state stays bounded on an
-    endless stream. Output: (window_start, window_end, chapter_id, views, approx_viewers).
+    endless stream. Output: (window_start, window_end, chapter_id, views).
     """
     timed = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()) \
         .withColumn("event_time", as_instant(F.col("viewed_at"))) \
         .withWatermark("event_time", lateness)
     counted = timed.groupBy(F.window("event_time", "1 hour"), "chapter_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", 0.01).alias("approx_viewers"))
+        F.count(F.lit(1)).alias("views"))
     out = counted.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "chapter_id", "views",
-                         "approx_viewers")
+                         F.col("window.end").alias("window_end"), "chapter_id", "views")
     return _start(out, checkpoint, "append", trigger, path=output_path)

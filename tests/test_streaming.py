@@ -65,7 +65,9 @@ def test_dedup_stream_emits_each_event_once_with_first_arrival(spark, tables, tm
     # a second run over the same files emits nothing new
     view_streams.start_view_stream_dedup(stream_of(spark, src, views.schema), out, ckpt, ONCE).awaitTermination()
     want = views.groupBy("user_id", "chapter_id", "viewed_at").agg(F.min("received_at").alias("received_at"))
-    assert sorted_rows(spark.read.parquet(out)) == sorted_rows(want)
+    got = spark.read.parquet(out).drop("batch")
+    assert got.count() == want.count()
+    assert sorted_rows(view_streams.read_deduplicated_views(spark, out, views.schema)) == sorted_rows(want)
 
 
 def test_hourly_stream_counts_late_rows_into_old_windows(spark, tables, tmp_path):
@@ -74,7 +76,7 @@ def test_hourly_stream_counts_late_rows_into_old_windows(spark, tables, tmp_path
     split_into_files(views, "received_at", src, 3)
     view_streams.start_hourly_chapter_views_stream(stream_of(spark, src, views.schema), out, ckpt,
                                                    ONCE).awaitTermination()
-    got = view_streams.read_snapshot_table(spark, out, view_streams.HOURLY_SCHEMA)
+    got = view_streams.read_hourly_chapter_views(spark, out)
     want = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()) \
         .groupBy(F.window("viewed_at", "1 hour").start.alias("window_start"), "chapter_id") \
         .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"))
@@ -101,6 +103,6 @@ def test_keyword_stream_matches_batch_counts(spark, small_dir, tmp_path):
     split_into_files(lines, "line_id", src, 3)
     text_streams.start_keyword_counts_stream(stream_of(spark, src, lines.schema), stop, out, ckpt,
                                              ONCE).awaitTermination()
-    got = view_streams.read_snapshot_table(spark, out, "word string, n bigint").select("word", "n")
+    got = text_streams.read_keyword_counts(spark, out)
     want = kw.word_counts(kw.remove_stopwords(explode_tokens(lines), stop))
     assert sorted_rows(got) == sorted_rows(want)
