@@ -6,8 +6,8 @@ shared viewers, dot products of word vectors, agreeing signature slots. ``block_
 computes the upper triangle of G without ever emitting one Spark row per pair of courses
 within a row key:
 
-* courses are numbered densely (the course list is a catalogue-sized dimension) and cut
-  into blocks of ``block`` courses;
+* courses are numbered densely (``dense_ids``, without gathering them in one task) and
+  cut into blocks of ``block`` courses;
 * row keys are hashed into shards sized from the number of entries;
 * every entry is sent to the block pairs its course block takes part in, and each
   (shard, block pair) task accumulates its block of G in a dense ``block x block`` array
@@ -24,11 +24,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursemetrics.operators.broadcast import broadcast_if_small
+from coursemetrics.operators.ids import dense_ids
 
 DEFAULT_BLOCK = 256
 ENTRIES_PER_SHARD = 1_000_000
@@ -73,9 +74,7 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
     base = entries.select(F.col(row_col).alias("row_key"), F.col(item_col).alias("item"),
                           weight.alias("w"))
-    items = base.select("item").distinct()
-    index = items.withColumn("idx", (F.dense_rank().over(Window.orderBy("item")) - 1).cast("long"))
-    index = broadcast_if_small(index)
+    index = broadcast_if_small(dense_ids(base, "item", "idx"))
     n_items = index.count()
     n_entries = base.count()
     if n_items < 2 or n_entries == 0:
@@ -102,9 +101,10 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
     partial = spread.groupBy("shard", "bi", "bj").applyInPandas(
         _block_product(block, PAIRS_PER_CHUNK), schema)
     summed = partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
-    ia = index.select(F.col("idx").alias("a"), F.col("item").alias("item_a"))
-    ib = index.select(F.col("idx").alias("b"), F.col("item").alias("item_b"))
-    return summed.join(ia, "a").join(ib, "b").select("item_a", "item_b", "dot")
+    ia = index.select(F.col("idx").alias("a"), F.col("item").alias("x"))
+    ib = index.select(F.col("idx").alias("b"), F.col("item").alias("y"))
+    named = summed.join(ia, "a").join(ib, "b")
+    return named.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"), "dot")
 
 
 def course_viewer_entries(views: DataFrame, chapters: DataFrame) -> DataFrame:

@@ -88,27 +88,46 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"))
 
 
-def viewer_sessions(views: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
+def viewer_sessions(views: DataFrame, gap_seconds: float = 1800.0,
+                    chunk_seconds: int = 86400) -> DataFrame:
     """(user_id, session_start, session_end, views, chapters) per viewing session.
 
-    A new session starts when a view follows the previous one by more than the gap. The
-    start flags come from ``lag`` over each user's views in time order, and a running sum
-    numbers the sessions; both windows stream through a sorted partition, so a very active
-    user costs a sort, not memory.
+    A session is a maximal run of a user's views, in time order, where each view follows
+    the previous one by at most the gap. Sessions are found in two steps so that a user
+    with a huge share of the log is never handled by one task:
+
+    1. views are cut into (user, day) pieces; within each piece a running sum over
+       ``lag`` gaps numbers the segments, and each segment is reduced to its start, end,
+       view count and set of chapters;
+    2. a user's segments, ordered by start, are joined wherever the gap between one
+       segment's end and the next one's start is within the bound. Segments of one user
+       are at least a gap apart or a day apart, so there are at most span / gap of them.
     """
     timed = views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()) \
-        .select("user_id", "chapter_id", "viewed_at")
-    order = Window.partitionBy("user_id").orderBy("viewed_at")
-    prev = F.lag("viewed_at").over(order)
-    starts = timed.withColumn(
-        "is_start", F.when(prev.isNull() | (seconds_between(F.col("viewed_at"), prev)
-                                            > F.lit(gap_seconds)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session", F.sum("is_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("user_id", "chapter_id", "viewed_at",
+                F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                         F.col("viewed_at").cast("timestamp_ntz"))
+                        / F.lit(chunk_seconds)).alias("chunk"))
+    in_piece = Window.partitionBy("user_id", "chunk").orderBy("viewed_at")
+    prev = F.lag("viewed_at").over(in_piece)
+    opens = F.when(prev.isNull() | (seconds_between(F.col("viewed_at"), prev) > F.lit(gap_seconds)), 1) \
+        .otherwise(0)
+    marked = timed.withColumn("opens", opens) \
+        .withColumn("segment", F.sum("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = marked.groupBy("user_id", "chunk", "segment").agg(
+        F.min("viewed_at").alias("seg_start"), F.max("viewed_at").alias("seg_end"),
+        F.count(F.lit(1)).alias("seg_views"), F.collect_set("chapter_id").alias("seg_chapters"))
+    in_user = Window.partitionBy("user_id").orderBy("seg_start", "chunk", "segment")
+    prev_end = F.lag("seg_end").over(in_user)
+    joins = F.when(prev_end.isNull() | (seconds_between(F.col("seg_start"), prev_end)
+                                        > F.lit(gap_seconds)), 1).otherwise(0)
+    numbered = segments.withColumn("opens", joins) \
+        .withColumn("session", F.sum("opens").over(in_user.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "session").agg(
-        F.min("viewed_at").alias("session_start"), F.max("viewed_at").alias("session_end"),
-        F.count(F.lit(1)).alias("views"), F.count_distinct("chapter_id").alias("chapters")) \
-        .drop("session")
+        F.min("seg_start").alias("session_start"), F.max("seg_end").alias("session_end"),
+        F.sum("seg_views").alias("views"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("seg_chapters")))).cast("long")
+        .alias("chapters")).drop("session")
 
 
 def dedupe_view_log(views: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coursemetrics.operators import models
+from coursemetrics.operators.ids import dense_ids
 from coursemetrics.operators import viewlog as vl
 from coursemetrics.plans import models as plans
 
@@ -46,7 +47,7 @@ def test_course_families_match_union_find(spark):
 
 def test_dense_ids_are_a_numbering(spark):
     keys = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 10007).alias("k"))
-    ids = sorted(r.idx for r in models.dense_ids(keys, "k").collect())
+    ids = sorted(r.idx for r in dense_ids(keys, "k").collect())
     assert ids == list(range(keys.distinct().count()))
 
 
