@@ -1,4 +1,4 @@
-"""Iterative and learned jobs: checked against plain reference computations and held-out
+"""Iterative and learned jobs: checked against plain computations and held-out
 accuracy."""
 
 from __future__ import annotations
