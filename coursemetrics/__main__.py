@@ -8,6 +8,9 @@ Examples::
         --stop-words in/boringwords.txt --out out/keywords
     python -m coursemetrics exam-reports --exams in/students.csv --out out/exams
     python -m coursemetrics export-ingest --shards 'exports/views-*.csv' --out out/ingest
+    python -m coursemetrics derive-stopwords --tables /data/tables --out out/boringwords
+    python -m coursemetrics clean-exams --tables /data/tables --out out/exams
+    python -m coursemetrics subtitle-tokens --tables /data/tables --out out/tokens
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import argparse
 
 from coursemetrics.plans import files
 from coursemetrics.session import build_session
+from coursemetrics.tables import EXAM_RESULTS, SUBTITLE_LINES, read_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -45,6 +49,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--strict", action="store_true", help="fail on the first bad line")
 
+    p = sub.add_parser("derive-stopwords", help="words in every course's subtitles, as a word list")
+    p.add_argument("--tables", required=True, help="folder of the Parquet tables")
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("clean-exams", help="typed exam table and quarantined rows")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("subtitle-tokens", help="token table of the subtitle lines")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(f"coursemetrics-{args.job}", master=args.master)
     if args.job == "course-scores":
@@ -56,6 +72,12 @@ def main(argv: list[str] | None = None) -> None:
         files.run_exam_reports(spark, args.exams, args.out)
     elif args.job == "export-ingest":
         files.run_export_ingest(spark, args.shards, args.out, args.strict)
+    elif args.job == "derive-stopwords":
+        files.run_derive_stopwords(spark, read_table(spark, args.tables, SUBTITLE_LINES), args.out)
+    elif args.job == "clean-exams":
+        files.run_exam_cleaning(spark, read_table(spark, args.tables, EXAM_RESULTS), args.out)
+    elif args.job == "subtitle-tokens":
+        files.run_subtitle_tokens(spark, read_table(spark, args.tables, SUBTITLE_LINES), args.out)
 
 
 if __name__ == "__main__":

@@ -1,0 +1 @@
+"""DataFrame operators, grouped by domain; each takes and returns DataFrames."""

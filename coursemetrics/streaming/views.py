@@ -149,11 +149,6 @@ def read_hourly_chapter_views(spark, output_path: str) -> DataFrame:
         .select(*HOURLY_KEY, "views", "viewers")
 
 
-def read_snapshot_table(spark, output_path: str, schema) -> DataFrame:
-    table = snapshots.read_snapshot(spark, output_path)
-    return spark.createDataFrame([], schema) if table is None else table
-
-
 # --- windows closed by a watermark --------------------------------------------------------
 
 def as_instant(ts):

@@ -119,3 +119,18 @@ def test_exam_reports_job(spark, tmp_path):
 def test_score_records_print_null_titles(spark):
     scores = spark.createDataFrame([(None, 7, 3), ("T", 8, 0)], "title string, course_id long, score long")
     assert sorted(r.line for r in writers.course_score_lines(scores).collect()) == ["(T,(8,0))", "(null,(7,3))"]
+
+
+def test_table_jobs_write_their_outputs(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    main(["derive-stopwords", "--tables", small_dir, "--out", f"{out}/stop"])
+    words = [r.line for r in readers.read_text_lines(spark, f"{out}/stop").collect()]
+    assert words == sorted(words) and len(words) > 0
+    main(["clean-exams", "--tables", small_dir, "--out", f"{out}/exams"])
+    clean = spark.read.parquet(f"{out}/exams/clean")
+    rejected = spark.read.parquet(f"{out}/exams/rejected")
+    raw = spark.read.parquet(f"{small_dir}/exam_results.parquet")
+    assert clean.count() + rejected.count() == raw.distinct().count()
+    assert rejected.where("reason IS NULL").count() == 0
+    main(["subtitle-tokens", "--tables", small_dir, "--out", f"{out}/tokens"])
+    assert spark.read.parquet(f"{out}/tokens").columns == ["line_id", "course_id", "chapter_id", "word"]
