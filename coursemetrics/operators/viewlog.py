@@ -88,6 +88,30 @@ def chapter_reach(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"))
 
 
+def chapter_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, chapter_id, position, reached, stopped): where viewers stop in a course.
+
+    Chapters are numbered in catalogue id order as in ``chapter_reach``. A viewer's furthest
+    position is the highest-numbered chapter of the course they viewed; ``stopped`` counts
+    viewers whose furthest position is this chapter, ``reached`` those whose furthest
+    position is this chapter or later. Windows run over the catalogue only.
+    """
+    members = course_memberships(chapters)
+    positioned = members.withColumn(
+        "position", F.row_number().over(Window.partitionBy("course_id").orderBy("chapter_id")).cast("int"))
+    pairs = views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()) \
+        .select("user_id", "chapter_id").distinct()
+    furthest = pairs.join(broadcast_if_small(positioned), "chapter_id") \
+        .groupBy("user_id", "course_id").agg(F.max("position").alias("position"))
+    stopped = furthest.groupBy("course_id", "position").agg(F.count(F.lit(1)).alias("stopped"))
+    from_end = Window.partitionBy("course_id").orderBy(F.col("position").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    table = positioned.join(stopped, ["course_id", "position"], "left") \
+        .withColumn("stopped", F.coalesce("stopped", F.lit(0)).cast("long"))
+    return table.select("course_id", "chapter_id", "position",
+                        F.sum("stopped").over(from_end).cast("long").alias("reached"), "stopped")
+
+
 def viewer_sessions(views: DataFrame, gap_seconds: float = 1800.0,
                     chunk_seconds: int = 86400) -> DataFrame:
     """(user_id, session_start, session_end, views, chapters) per viewing session.

@@ -46,6 +46,10 @@ def chapter_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.chapter_reach(_views(spark, tables_dir), _chapters(spark, tables_dir))
 
 
+def chapter_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vl.chapter_dropoff(_views(spark, tables_dir), _chapters(spark, tables_dir))
+
+
 def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.viewer_sessions(_views(spark, tables_dir))
 
@@ -292,3 +296,26 @@ FROM events GROUP BY user_id, chapter_id, viewed_at
 SPLIT_FIELDS_SQL = f"""
 SELECT user_id, chapter_id FROM ({VIEW_EXPORT_INGEST_SQL})
 """
+
+CHAPTER_DROPOFF_SQL = """
+WITH members AS (
+  SELECT DISTINCT chapter_id, course_id FROM course_chapters WHERE course_id IS NOT NULL
+), positioned AS (
+  SELECT course_id, chapter_id,
+         CAST(row_number() OVER (PARTITION BY course_id ORDER BY chapter_id) AS INTEGER) AS position
+  FROM members
+), pairs AS (
+  SELECT DISTINCT user_id, chapter_id FROM chapter_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL
+), furthest AS (
+  SELECT p.user_id, m.course_id, max(m.position) AS position
+  FROM pairs p JOIN positioned m ON p.chapter_id = m.chapter_id GROUP BY 1, 2
+), stopped AS (
+  SELECT course_id, position, count(*) AS stopped FROM furthest GROUP BY 1, 2
+)
+SELECT m.course_id, m.chapter_id, m.position,
+       CAST(sum(coalesce(s.stopped, 0)) OVER (PARTITION BY m.course_id ORDER BY m.position DESC
+                                              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS reached,
+       coalesce(s.stopped, 0) AS stopped
+FROM positioned m LEFT JOIN stopped s ON m.course_id = s.course_id AND m.position = s.position
+"""
