@@ -112,6 +112,27 @@ def chapter_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
                         F.sum("stopped").over(from_end).cast("long").alias("reached"), "stopped")
 
 
+def viewer_retention_by_cohort(views: DataFrame) -> DataFrame:
+    """(cohort_month, month, months_since, cohort_size, active, share) of returning viewers.
+
+    A viewer's cohort is the UTC month of their first view; ``active`` counts the cohort's
+    viewers with at least one view in ``month``. Both sides of the join are reduced first,
+    to one row per viewer and one row per viewer and month, so a very active viewer adds
+    at most one row per month.
+    """
+    timed = views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()) \
+        .select("user_id", F.trunc(F.to_date("viewed_at"), "month").alias("month"))
+    active_months = timed.distinct()
+    cohorts = active_months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = active_months.join(cohorts, "user_id").groupBy("cohort_month", "month") \
+        .agg(F.count(F.lit(1)).alias("active"))
+    return active.join(broadcast_if_small(sizes), "cohort_month").select(
+        "cohort_month", "month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"))
+
+
 def viewer_sessions(views: DataFrame, gap_seconds: float = 1800.0,
                     chunk_seconds: int = 86400) -> DataFrame:
     """(user_id, session_start, session_end, views, chapters) per viewing session.

@@ -50,6 +50,10 @@ def chapter_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.chapter_dropoff(_views(spark, tables_dir), _chapters(spark, tables_dir))
 
 
+def viewer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vl.viewer_retention_by_cohort(_views(spark, tables_dir))
+
+
 def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.viewer_sessions(_views(spark, tables_dir))
 
@@ -319,3 +323,20 @@ SELECT m.course_id, m.chapter_id, m.position,
        coalesce(s.stopped, 0) AS stopped
 FROM positioned m LEFT JOIN stopped s ON m.course_id = s.course_id AND m.position = s.position
 """
+
+VIEWER_RETENTION_BY_COHORT_SQL = """
+WITH am AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', viewed_at) AS DATE) AS month
+  FROM chapter_views WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL
+), cohorts AS (
+  SELECT user_id, min(month) AS cohort_month FROM am GROUP BY user_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1
+), active AS (
+  SELECT c.cohort_month, a.month, count(*) AS active FROM am a JOIN cohorts c USING (user_id) GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.month,
+       CAST(date_diff('month', a.cohort_month, a.month) AS INTEGER) AS months_since,
+       s.cohort_size, a.active, a.active / s.cohort_size AS share
+FROM active a JOIN sizes s USING (cohort_month)
+"""
