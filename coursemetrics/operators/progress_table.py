@@ -123,12 +123,12 @@ class ProgressTable:
         steps = add_points(steps, self.tiers).select(
             *KEY, F.col("watched").cast("long").alias("watched"), F.col("total").cast("long"),
             "ratio", "points", "batch")
-        # One writer task per batch date keeps each date's folder to one file; a date's
-        # changes are written as one sequential stream.
+        # Range-partitioning by date, then user, gives each writer task a run of dates:
+        # few files per date folder, while a large date still spreads over several tasks.
         writer = {"partitionOverwriteMode": "dynamic"}
-        steps.repartition("batch").write.mode("overwrite").options(**writer) \
+        steps.repartitionByRange("batch", "user_id").write.mode("overwrite").options(**writer) \
             .partitionBy("batch").parquet(f"{self.path}/progress")
-        firsts.repartition("batch").write.mode("overwrite").options(**writer) \
+        firsts.repartitionByRange("batch", "user_id").write.mode("overwrite").options(**writer) \
             .partitionBy("batch").parquet(f"{self.path}/pairs")
         firsts.unpersist()
         self._commit(through)

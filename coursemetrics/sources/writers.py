@@ -54,7 +54,11 @@ def write_daily_partitions(df: DataFrame, path: str, date_col: str = "view_date"
     """Write into one folder per date; rerunning for a date replaces only that date's folder.
 
     Dynamic partition overwrite rewrites just the partitions present in ``df``; rows
-    without a date land in Spark's default partition folder for NULL values.
+    without a date land in Spark's default partition folder for NULL values. Rows are
+    range-partitioned by date and then by a row hash first, so each task writes a run of
+    whole or partial dates: few files per date folder, and a very large date is still
+    split over several tasks.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    spread = df.repartitionByRange(F.col(date_col), F.xxhash64(*df.columns))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(date_col).parquet(path)
