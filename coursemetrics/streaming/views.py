@@ -46,8 +46,8 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: Da
 
     Streaming state: the distinct (user, chapter) pairs seen so far (``dropDuplicates``)
     and each viewer's watched count per course (a streaming aggregation in update mode).
-    Each micro-batch upserts the changed (user, course) counts into a progress table and
-    rewrites the small score table from it. Late rows, repeats and batch boundaries cannot
+    Each micro-batch appends the changed (user, course) counts to a progress table (its
+    readers take every pair's latest count) and rewrites the small score table from it. Late rows, repeats and batch boundaries cannot
     change the final answer, which equals the batch course scores over all rows.
     """
     catalogue = F.broadcast(catalogue_multiplicity(chapters))
@@ -60,15 +60,15 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: Da
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        number = batch_id + 1
-        progress = snapshots.upsert_snapshot(spark, progress_path, updates,
-                                             ["user_id", "course_id"], number)
+        snapshots.append_batch(updates, progress_path, batch_id)
+        progress = snapshots.read_latest_per_key(spark, progress_path, ["user_id", "course_id"],
+                                                 "user_id bigint, course_id bigint, watched bigint")
         with_points = progress.join(F.broadcast(totals), "course_id") \
             .withColumn("points", bucket_points(completion_ratio(F.col("watched"), F.col("total")), tiers))
         scores = with_points.groupBy("course_id").agg(F.sum("points").cast("long").alias("score"))
         labelled = scores.join(F.broadcast(titles.select("course_id", "title")), "course_id") \
             .select("title", "course_id", "score")
-        snapshots.write_snapshot(labelled, scores_path, number)
+        snapshots.write_snapshot(labelled, scores_path, batch_id + 1)
 
     return _start(watched, checkpoint, "update", trigger, apply_batch)
 
