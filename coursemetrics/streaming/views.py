@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemetrics.functions.calendar import hour_start
 from coursemetrics.functions.points import DEFAULT_TIERS, bucket_points, completion_ratio
+from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.operators.engagement import (catalogue_multiplicity, count_course_chapters,
                                                 known_views)
 from coursemetrics.sources import snapshots
@@ -50,11 +51,12 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: Da
     readers take every pair's latest count) and rewrites the small score table from it. Late rows, repeats and batch boundaries cannot
     change the final answer, which equals the batch course scores over all rows.
     """
-    catalogue = F.broadcast(catalogue_multiplicity(chapters))
+    catalogue = broadcast_if_small(catalogue_multiplicity(chapters))
     pairs = known_views(views).select("user_id", "chapter_id").dropDuplicates()
     watched = pairs.join(catalogue, "chapter_id").groupBy("user_id", "course_id") \
         .agg(F.sum("rows").alias("watched"))
-    totals = count_course_chapters(chapters)
+    totals = broadcast_if_small(count_course_chapters(chapters))
+    labels = broadcast_if_small(titles.select("course_id", "title"))
     progress_path = f"{output_path.rstrip('/')}/progress"
     scores_path = f"{output_path.rstrip('/')}/scores"
 
@@ -63,10 +65,10 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: Da
         snapshots.append_batch(updates, progress_path, batch_id)
         progress = snapshots.read_latest_per_key(spark, progress_path, ["user_id", "course_id"],
                                                  "user_id bigint, course_id bigint, watched bigint")
-        with_points = progress.join(F.broadcast(totals), "course_id") \
+        with_points = progress.join(totals, "course_id") \
             .withColumn("points", bucket_points(completion_ratio(F.col("watched"), F.col("total")), tiers))
         scores = with_points.groupBy("course_id").agg(F.sum("points").cast("long").alias("score"))
-        labelled = scores.join(F.broadcast(titles.select("course_id", "title")), "course_id") \
+        labelled = scores.join(labels, "course_id") \
             .select("title", "course_id", "score")
         snapshots.write_snapshot(labelled, scores_path, batch_id + 1)
 
