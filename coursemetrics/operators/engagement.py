@@ -127,12 +127,14 @@ def course_scores(views: DataFrame, chapters: DataFrame, titles: DataFrame,
 
 def course_scores_as_of(views: DataFrame, chapters: DataFrame, titles: DataFrame, as_of,
                         tiers: Sequence[tuple[float, int]] = DEFAULT_TIERS) -> DataFrame:
-    """Course scores over only the views received at or before ``as_of``.
-
-    The filter on ``received_at`` reaches the Parquet scan as a pushed predicate.
+    """Course scores over only the views received at or before ``as_of`` (a datetime or
+    ``yyyy-MM-dd HH:mm:ss`` text). The filter reaches the Parquet scan as a pushed
+    predicate.
     """
-    received = views.where(F.col("received_at") <= F.lit(as_of).cast(
-        views.schema["received_at"].dataType))
+    moment = as_of.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(as_of, "strftime") else str(as_of)
+    # A text literal cast to the column's type: a wall-clock value, free of time zones.
+    bound = F.lit(moment).cast(views.schema["received_at"].dataType)
+    received = views.where(F.col("received_at") <= bound)
     return course_scores(received, chapters, titles, tiers)
 
 
