@@ -40,8 +40,16 @@ def read_csv_with_header(spark: SparkSession, path: str, null_value: str | None
 
 
 def read_word_list(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
-    """A one-word-per-line file as a distinct set of verbatim entries (no trimming)."""
-    return read_text_lines(spark, path).select(F.col("line").alias(column)).distinct()
+    """A one-word-per-line file as a distinct set of verbatim entries.
+
+    Entries are kept exactly as written: no trimming, no case folding, and a byte-order
+    mark on the first entry stays part of it (Spark's line reader would drop it). Lines end
+    at LF, CR or CR LF. A word list is small, so each file is read whole.
+    """
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)\z", "")
+    words = files.select(F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias(column))
+    return words.distinct()
 
 
 def _strict_id(text, what: str):

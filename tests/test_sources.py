@@ -49,8 +49,10 @@ def test_text_lines_keep_blank_lines(spark, tmp_path):
 
 
 def test_word_list_is_a_verbatim_set(spark, tmp_path):
-    path = write(str(tmp_path / "stop.txt"), "the\nthe\nThe\n and\n")
-    assert sorted(r.word for r in readers.read_word_list(spark, path).collect()) == [" and", "The", "the"]
+    # made-up list: a byte-order mark, CR LF endings, repeats, capitals and padding
+    path = write(str(tmp_path / "stop.txt"), "\ufeffwe\r\nthe\nthe\nThe\n and\n")
+    assert sorted(r.word for r in readers.read_word_list(spark, path).collect()) == \
+        [" and", "The", "the", "\ufeffwe"]
 
 
 def test_csv_with_header_reads_text(spark, tmp_path):
