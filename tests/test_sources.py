@@ -136,3 +136,15 @@ def test_table_jobs_write_their_outputs(spark, small_dir, tmp_path):
     assert rejected.where("reason IS NULL").count() == 0
     main(["subtitle-tokens", "--tables", small_dir, "--out", f"{out}/tokens"])
     assert spark.read.parquet(f"{out}/tokens").columns == ["line_id", "course_id", "chapter_id", "word"]
+
+
+def test_export_ingest_sets_bad_lines_aside(spark, tmp_path):
+    # made-up export shard with a header and one malformed line
+    write(str(tmp_path / "exports" / "views-001.csv"),
+          "userId,chapterId,dateAndTime\n7,10,2025-01-02 03:04:05\n8,x\n")
+    out = str(tmp_path / "out")
+    main(["export-ingest", "--shards", str(tmp_path / "exports" / "views-*.csv"), "--out", out])
+    valid = [tuple(r) for r in spark.read.parquet(f"{out}/valid").select("line_no", "user_id", "chapter_id").collect()]
+    rejected = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{out}/rejected").collect())
+    assert valid == [(2, 7, 10)]
+    assert rejected == [(1, "userId,chapterId,dateAndTime"), (3, "8,x")]
