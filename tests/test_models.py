@@ -89,3 +89,19 @@ def test_topic_clusters_cover_every_course(spark, small_dir):
     courses = spark.read.parquet(f"{small_dir}/subtitle_lines.parquet").select("course_id").distinct().count()
     assert len(clusters) == courses
     assert {r.cluster for r in clusters} <= set(range(4))
+
+
+def test_day_split_transitions_equal_one_window_per_user(spark, odd_dir):
+    from pyspark.sql import Window
+    from coursemetrics.operators.engagement import known_views
+    views = spark.read.parquet(f"{odd_dir}/chapter_views.parquet")
+    chapters = spark.read.parquet(f"{odd_dir}/course_chapters.parquet")
+    members = chapters.where(F.col("course_id").isNotNull()).select("chapter_id", "course_id").distinct()
+    events = known_views(views).where(F.col("viewed_at").isNotNull()).join(members, "chapter_id") \
+        .select("user_id", "viewed_at", "course_id").distinct()
+    order = Window.partitionBy("user_id").orderBy("viewed_at", "course_id")
+    moves = events.withColumn("src", F.lag("course_id").over(order)) \
+        .where(F.col("src").isNotNull() & (F.col("src") != F.col("course_id")))
+    want = sorted(tuple(r) for r in moves.groupBy("src", F.col("course_id").alias("dst")).count().collect())
+    got = sorted(tuple(r) for r in models.course_transitions(views, chapters).collect())
+    assert got == want
