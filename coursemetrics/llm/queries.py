@@ -101,7 +101,8 @@ def _spans_text(spans: str | Column) -> Column:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(_spans_text("found"), 256).alias("base_sha256"),
                         _spans_text(F.array_sort(F.concat("found", "learned"))).alias("spans"))

@@ -49,6 +49,22 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
     return centroids
 
 
+def probes_for(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
+    """How many lists hold the share ``recall`` of the k nearest of 200 sampled rows.
+
+    Neighbours within a sample lie farther away than in the whole table, so the number errs on
+    the high side.
+    """
+    own, asked = _nearest(sample, centroids, 1)[:, 0], sample[:200]
+    gaps = (centroids ** 2).sum(axis=1) - 2 * asked @ centroids.T
+    places = np.argsort(np.argsort(gaps, axis=1), axis=1)
+    distances = (sample ** 2).sum(axis=1) - 2 * asked @ sample.T
+    distances[np.arange(len(asked)), np.arange(len(asked))] = np.inf
+    near = np.argsort(distances, axis=1)[:, :k]
+    needed = np.take_along_axis(places, own[near], axis=1)
+    return int(np.quantile(needed, recall, method="higher")) + 1
+
+
 def scan(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int,
          rotation: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its k nearest rows but those of its own id: (query, rows, distances)."""
@@ -75,13 +91,14 @@ def scan(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding", lists: int | None = None, probes: int | None = None,
+                       vector_col: str = "embedding", lists: int | None = None, recall: float = 0.97,
                        sample_rows: int = 20_000) -> DataFrame:
     """The k nearest other vectors of each query: ``query_id, rank, vec_id, score``.
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id. Queries
-    are the rows where ``is_query`` holds. Every usable vector is indexed; centroids are fitted
-    on about ``sample_rows`` of them. Vectors that are not usable, have no id or another number
+    are the rows where ``is_query`` holds. Every usable vector is indexed; centroids, and the
+    number of lists to probe for the share ``recall`` of the true neighbours, are fitted on
+    about ``sample_rows`` of them. Vectors that are not usable, have no id or another number
     of dimensions than most take no part; repeats of an id count once, at their least distance.
     An empty table gives an empty result.
     """
@@ -95,12 +112,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == most["width"])
     lists = lists or int(np.clip(np.sqrt(most["n"]) / 2, 1, 4096))
-    probes = min(lists, probes or max(8, lists // 4))
     picked = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30) < sample_rows / most["n"]
     sample = rows.where(picked).select("v").toPandas()["v"]
     sample = np.stack(sample) if len(sample) else np.zeros((1, most["width"]))
     centroids = fit_centroids(sample, lists)
-    lists, probes = len(centroids), min(probes, len(centroids))
+    probes = probes_for(sample, centroids, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(3).standard_normal((most["width"],) * 2))[0]
 
     def nearest_lists(n: int):
