@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TRIES = np.arange(1, 257, dtype=np.uint64)
 #: Distinct pre-tokens that one worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 
 
 class PerfectHash:
