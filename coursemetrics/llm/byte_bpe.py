@@ -21,7 +21,6 @@ import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: The usual split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -147,12 +146,22 @@ class Codec:
             self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in one run, and the length that each id contributes."""
+    def encode_rows(self, texts: pa.Array) -> pa.Array:
+        rows = [self.encode(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+
+    def decode_rows(self, rows: pa.Array) -> pa.Array:
+        """The bytes of each row's ids, gathered from the vocabulary in one step for all rows."""
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        counts = rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         lengths = self.lengths[ids]
-        first = np.cumsum(lengths) - lengths
-        source = np.repeat(self.starts[ids] - first, lengths) + np.arange(lengths.sum())
-        return self.bytes[source], lengths
+        upto = np.concatenate(([0], np.cumsum(lengths)))
+        source = np.repeat(self.starts[ids] - upto[:-1], lengths) + np.arange(upto[-1])
+        ends = upto[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        data = self.bytes[source].tobytes()
+        return pa.array([data[a:b] for a, b in itertools.pairwise(ends)], pa.binary())
 
 
 class ByteBpe:
@@ -166,12 +175,9 @@ class ByteBpe:
         """Token ids of a text column, as ``array<int>``."""
         shared = self._codec
 
-        @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
+        @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
-            rows = [shared.value.encode(t or "") for t in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            return shared.value.encode_rows(texts)
 
         return token_ids(text)
 
@@ -179,14 +185,20 @@ class ByteBpe:
         """The bytes that a column of ids stands for, as ``binary``."""
         shared = self._codec
 
-        @F.arrow_udf(T.BinaryType())
+        @F.arrow_udf("binary")
         def token_bytes(rows: pa.Array) -> pa.Array:
-            counts = rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            data, lengths = shared.value.decode(rows.flatten().to_numpy(zero_copy_only=False))
-            upto = np.concatenate(([0], np.cumsum(lengths)))
-            ends = upto[np.concatenate(([0], np.cumsum(counts)))].tolist()
-            data = data.tobytes()
-            return pa.array([data[a:b] for a, b in itertools.pairwise(ends)], pa.binary())
+            return shared.value.decode_rows(rows)
 
         return token_bytes(F.coalesce(ids if isinstance(ids, Column) else F.col(ids),
                                       F.array().cast("array<int>")))
+
+    def round_trip(self, text: str | Column) -> Column:
+        """A struct of a text's ``ids`` and what they decode to, ``decoded``, in one pass."""
+        shared = self._codec
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode_rows(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode_rows(ids)], ["ids", "decoded"])
+
+        return both(text)

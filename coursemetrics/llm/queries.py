@@ -57,11 +57,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     codec = byte_bpe.ByteBpe(spark, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    told = (read_table(spark, tables_dir, "documents")
+            .select("doc_id", codec.round_trip("text").alias("r")).select("doc_id", "r.*"))
+    return told.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:

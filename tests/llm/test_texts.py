@@ -92,14 +92,16 @@ def test_encoding_matches_the_library_and_round_trips(spark):
     rows = odd_documents() + [(700, wild, None, None, 1), (701, "don't  we'll\r\n\t 12³ <|endoftext|>", None, None, 1)]
     codec = ByteBpe(spark, path)
     got = (documents(spark, rows).withColumn("ids", codec.encode("text"))
-           .withColumn("back", codec.decode("ids")).select("text", "ids", "back").collect())
+           .withColumn("back", codec.decode("ids")).withColumn("both", codec.round_trip("text"))
+           .select("text", "ids", "back", "both").collect())
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     assert len(got) == len(rows)
     for r in got:
         assert r.ids == library.encode_ordinary(r.text or "")
-        assert bytes(r.back) == (r.text or "").encode()
+        assert bytes(r.back) == bytes(r.both.decoded) == (r.text or "").encode()
+        assert r.both.ids == r.ids
     decoded = spark.createDataFrame([(None,), ([],)], "ids array<int>").select(codec.decode("ids").alias("b"))
     assert [bytes(r.b) for r in decoded.collect()] == [b"", b""]
 
