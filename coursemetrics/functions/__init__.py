@@ -1,16 +1 @@
 """Column expressions shared by the operators: text cleaning, parsing, points, calendar."""
-
-from coursemetrics.functions.calendar import hour_start, month_start, seconds_between, utc_date
-from coursemetrics.functions.parse import (cast_lenient_double, field_at, parse_int_strict,
-                                           parse_long_strict, parse_score, required_field,
-                                           split_fields, trim_space)
-from coursemetrics.functions.points import bucket_points, completion_ratio
-from coursemetrics.functions.text import (clean_line, explode_tokens, is_token, lowercase_text,
-                                          split_on_spaces, strip_non_letters)
-
-__all__ = [
-    "bucket_points", "cast_lenient_double", "clean_line", "completion_ratio", "explode_tokens",
-    "field_at", "hour_start", "is_token", "lowercase_text", "month_start", "parse_int_strict",
-    "parse_long_strict", "parse_score", "required_field", "seconds_between", "split_fields",
-    "split_on_spaces", "strip_non_letters", "trim_space", "utc_date",
-]

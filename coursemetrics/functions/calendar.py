@@ -10,15 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_date(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
-def month_start(ts: Column) -> Column:
-    """First day of the UTC calendar month, as a date."""
-    return F.trunc(F.to_date(ts), "month")
-
-
 def hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour [h, h+1), keeping the column's timestamp type.
 

@@ -35,26 +35,14 @@ def parse_score(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def cast_lenient_double(text: Column) -> Column:
-    """Cast text to double, NULL instead of an error on bad text (no trimming rule)."""
-    return text.try_cast("double")
-
-
 def parse_long_strict(text: Column) -> Column:
     """Signed 64-bit integer from sign-and-digits text; NULL when it does not parse."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
-def parse_int_strict(text: Column, what: str = "field") -> Column:
-    """Signed 32-bit integer; bad text fails the job, as a positional file reader must."""
-    value = text.try_cast("int")
-    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"invalid integer in {what}: "),
-                                                    F.coalesce(text, F.lit("NULL")))))
-
-
 def split_fields(line: Column) -> Column:
     """Split at every comma, quotes meaning nothing, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def field_at(fields: Column, index: int) -> Column:

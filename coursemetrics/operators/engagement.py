@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.points import DEFAULT_TIERS, bucket_points, completion_ratio
-from coursemetrics.operators.broadcast import broadcast_if_small
 
 
 def known_views(views: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def join_views_chapters(pairs: DataFrame, chapters: DataFrame) -> DataFrame:
 
     Returns (chapter_id, user_id, course_id), one row per catalogue row met.
     """
-    return pairs.join(broadcast_if_small(catalogue_rows(chapters)), "chapter_id", "inner") \
+    return pairs.join(catalogue_rows(chapters), "chapter_id", "inner") \
         .select("chapter_id", "user_id", "course_id")
 
 
@@ -73,7 +72,7 @@ def count_course_chapters(chapters: DataFrame) -> DataFrame:
 
 def join_watched_totals(watched: DataFrame, totals: DataFrame) -> DataFrame:
     """Put each course's size beside every viewer's count of it (inner join on course_id)."""
-    return watched.join(broadcast_if_small(totals), "course_id", "inner")
+    return watched.join(totals, "course_id", "inner")
 
 
 def add_points(df: DataFrame, tiers: Sequence[tuple[float, int]] = DEFAULT_TIERS) -> DataFrame:
@@ -90,7 +89,7 @@ def watched_by(views: DataFrame, chapters: DataFrame, keys: Sequence[str] = ())
     join emits one row per (pair, course) and ``watched`` sums the multiplicities.
     """
     pairs = known_views(views).select(*keys, "user_id", "chapter_id").distinct()
-    catalogue = broadcast_if_small(catalogue_multiplicity(chapters))
+    catalogue = catalogue_multiplicity(chapters)
     met = pairs.join(catalogue, "chapter_id", "inner")
     return met.groupBy(*keys, "user_id", "course_id").agg(F.sum("rows").alias("watched"))
 
@@ -113,7 +112,7 @@ def sum_course_points(progress: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def join_scores_titles(scores: DataFrame, titles: DataFrame) -> DataFrame:
     """Label scores with titles (inner join): untitled courses drop out, titles stay verbatim."""
-    labelled = scores.join(broadcast_if_small(titles.select("course_id", "title")),
+    labelled = scores.join(titles.select("course_id", "title"),
                            "course_id", "inner")
     return labelled.select("title", "course_id", "score")
 
@@ -194,10 +193,10 @@ def course_score_history(views: DataFrame, chapters: DataFrame,
     """
     known = known_views(views).withColumn("month", F.trunc(F.to_date("received_at"), "month"))
     first_month = known.groupBy("user_id", "chapter_id").agg(F.min("month").alias("month"))
-    catalogue = broadcast_if_small(catalogue_multiplicity(chapters))
+    catalogue = catalogue_multiplicity(chapters)
     gains = first_month.join(catalogue, "chapter_id", "inner") \
         .groupBy("user_id", "course_id", "month").agg(F.sum("rows").alias("gain"))
-    totals = broadcast_if_small(count_course_chapters(chapters))
+    totals = count_course_chapters(chapters)
     per_pair = Window.partitionBy("user_id", "course_id").orderBy("month")
     steps = gains.join(totals, "course_id", "inner") \
         .withColumn("watched", F.sum("gain").over(per_pair.rowsBetween(Window.unboundedPreceding, 0)))
@@ -232,8 +231,8 @@ def user_course_timeline(views: DataFrame, chapters: DataFrame) -> DataFrame:
     timed = known_views(views).where(F.col("viewed_at").isNotNull())
     pairs = timed.groupBy("user_id", "chapter_id").agg(
         F.min("viewed_at").alias("first_at"), F.max("viewed_at").alias("last_at"))
-    catalogue = broadcast_if_small(catalogue_multiplicity(chapters))
-    totals = broadcast_if_small(count_course_chapters(chapters))
+    catalogue = catalogue_multiplicity(chapters)
+    totals = count_course_chapters(chapters)
     met = pairs.join(catalogue, "chapter_id", "inner").join(totals, "course_id", "inner")
     upto = Window.partitionBy("user_id", "course_id").orderBy("first_at") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)

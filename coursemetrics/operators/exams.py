@@ -13,6 +13,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -39,11 +40,14 @@ ORDER BY year ASC NULLS FIRST, subject ASC NULLS FIRST
 """
 
 
-def subject_year_averages_sql(exams: DataFrame, view: str = "exam_results") -> DataFrame:
+def subject_year_averages_sql(exams: DataFrame) -> DataFrame:
     """Mean score per subject and year via SQL over a temp view, ordered by year then subject.
 
+    The view's name is its own, so views that the caller has stay as they are.
+
     The score is parsed in SQL with the same decimal rule as ``parse_score``.
     """
+    view = f"exams_{uuid.uuid4().hex}"
     exams.createOrReplaceTempView(view)
     trimmed = f"regexp_replace(score, '{_sql_escape(EDGE_SPACE_PATTERN)}', '')"
     score = (f"CASE WHEN {trimmed} RLIKE '{_sql_escape(DECIMAL_PATTERN)}' "
@@ -230,18 +234,17 @@ def exam_center_averages(exams: DataFrame) -> DataFrame:
 
 
 def validate_exams(exams: DataFrame) -> DataFrame:
-    """Distinct raw rows with a ``reason`` column: NULL for a valid row, else the first fault."""
+    """Distinct raw rows with a ``reason`` column: NULL for a valid row, else the
+    names of the columns that fail, joined by commas."""
     raw = exams.distinct()
     subject = trim_space(F.col("subject"))
     year = trim_space(F.col("year"))
     quarter = trim_space(F.col("quarter"))
     score = parse_score(F.col("score"))
-    reason = (F.when(subject.isNull() | (subject == ""), "empty subject")
-              .when(year.isNull() | ~year.rlike(YEAR_PATTERN), "bad year")
-              .when(quarter.isNull() | ~quarter.isin("1", "2", "3", "4"), "bad quarter")
-              .when(score.isNull(), "unparseable score")
-              .when((score < 0) | (score > 100), "score out of range"))
-    return raw.withColumn("reason", reason)
+    valid = {"subject": subject != "", "year": year.rlike(YEAR_PATTERN),
+             "quarter": quarter.isin("1", "2", "3", "4"), "score": score.between(0, 100)}
+    failing = F.concat_ws(",", *[F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in valid.items()])
+    return raw.withColumn("reason", F.when(failing != "", failing))
 
 
 def exam_results_clean(exams: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 Tokens come from ``coursemetrics.functions.text``. A stop word matches a token exactly,
 with no trimming or case folding, so an entry such as ``The`` never matches anything.
-Removing stop words is a left-anti join against the distinct stop list, broadcast after a
+Removing stop words is a left-anti join against the distinct stop list, which Spark broadcasts when
 size check; unlike ``subtract`` or ``exceptAll`` it keeps every occurrence of other words.
 
 Counting words is a hash aggregate with map-side partial counts, so a very frequent word
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.text import explode_tokens
-from coursemetrics.operators.broadcast import broadcast_if_small
 
 
 def subtitle_tokens(lines: DataFrame,
@@ -33,14 +32,14 @@ def stop_list(stop_words: DataFrame) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Tokens that are not stop words (left-anti join; other tokens keep every occurrence)."""
-    kept = tokens.join(broadcast_if_small(stop_list(stop_words)), "word", "left_anti")
+    kept = tokens.join(stop_list(stop_words), "word", "left_anti")
     return kept.select(*tokens.columns)
 
 
 def flag_stopwords(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(word, is_stopword) for each row of ``words``."""
     flagged = stop_list(stop_words).withColumn("is_stopword", F.lit(True))
-    return words.join(broadcast_if_small(flagged), "word", "left").select(
+    return words.join(flagged, "word", "left").select(
         "word", F.coalesce("is_stopword", F.lit(False)).alias("is_stopword"))
 
 
@@ -83,10 +82,14 @@ def top_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFr
 
 
 def top_keywords_auto_stop(lines: DataFrame, k: int = 10) -> DataFrame:
-    """(n, word): top k after removing the derived every-course stop list."""
-    tokens = explode_tokens(lines)
-    kept = word_counts(tokens).join(derive_stopwords(lines), "word", "left_anti")
-    return top_k(kept, k)
+    """(n, word): top k of the words that some course does not use.
+
+    The text is cut into tokens once; totals and courses come from the counts per course.
+    """
+    per_course = explode_tokens(lines, "line", ("course_id",)).groupBy("course_id", "word") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    totals = per_course.groupBy("word").agg(F.sum("n").alias("n"), F.count("course_id").alias("courses"))
+    return top_k(totals.where(F.col("courses") != course_count(lines)).select("word", "n"), k)
 
 
 def top_keywords_by_course(lines: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
@@ -148,9 +151,8 @@ def course_keyword_tfidf(lines: DataFrame, stop_words: DataFrame, k: int = 10) -
     """
     courses = course_count(lines)
     counts = course_word_counts(lines, stop_words)
-    sizes = counts.groupBy("course_id").agg(F.sum("n").alias("course_tokens"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    weighted = counts.join(broadcast_if_small(sizes), "course_id").join(spread, "word") \
+    weighted = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word"))) \
+        .withColumn("course_tokens", F.sum("n").over(Window.partitionBy("course_id"))) \
         .withColumn("tfidf", (F.col("n") / F.col("course_tokens"))
                     * F.log(F.lit(float(courses)) / F.col("df")))
     order = Window.partitionBy("course_id").orderBy(F.col("tfidf").desc(), F.col("word").asc())

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.operators.ids import dense_ids
+from coursemetrics.session import checkpoint_root
 
 DEFAULT_BLOCK = 256
 ENTRIES_PER_SHARD = 1_000_000
@@ -72,9 +72,10 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
     absent); repeated (row key, item) rows must be combined by the caller.
     """
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    checkpoint_root(entries.sparkSession)
     base = entries.select(F.col(row_col).alias("row_key"), F.col(item_col).alias("item"),
-                          weight.alias("w"))
-    index = broadcast_if_small(dense_ids(base, "item", "idx"))
+                          weight.alias("w")).checkpoint()
+    index = dense_ids(base, "item", "idx")
     n_items = index.count()
     n_entries = base.count()
     if n_items < 2 or n_entries == 0:
@@ -82,16 +83,15 @@ def block_gram(entries: DataFrame, row_col: str, item_col: str, weight_col: str
             [], T.StructType([T.StructField("item_a", entries.schema[item_col].dataType),
                               T.StructField("item_b", entries.schema[item_col].dataType),
                               T.StructField("dot", T.DoubleType())]))
-    blocks = math.ceil(n_items / block)
     shards = max(1, math.ceil(n_entries / ENTRIES_PER_SHARD))
     numbered = base.join(index, "item").select(
         F.pmod(F.xxhash64("row_key"), F.lit(shards)).alias("shard"),
         F.col("row_key").alias("row"),
         (F.col("idx") / block).cast("long").alias("item_block"),
         (F.col("idx") % block).cast("long").alias("local"), "w")
-    others = F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))
-    spread = numbered.select("*", F.explode(others).alias("other"))
-    spread = spread.select(
+    # An entry goes only to the blocks in which its own row has entries.
+    touched = numbered.select("row", F.col("item_block").alias("other")).distinct()
+    spread = numbered.join(touched, "row").select(
         "shard", F.least("item_block", "other").alias("bi"),
         F.greatest("item_block", "other").alias("bj"), "row", "item_block", "local", "w")
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
@@ -112,7 +112,7 @@ def course_viewer_entries(views: DataFrame, chapters: DataFrame) -> DataFrame:
     members = chapters.where(F.col("course_id").isNotNull()).select("chapter_id", "course_id").distinct()
     known = views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()) \
         .select("user_id", "chapter_id").distinct()
-    return known.join(broadcast_if_small(members), "chapter_id").select("user_id", "course_id").distinct()
+    return known.join(members, "chapter_id").select("user_id", "course_id").distinct()
 
 
 def course_co_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def course_similarity_by_words(word_counts: DataFrame, threshold: float = 0.5) -
     Vectors are scaled to unit length first, so the blocked product gives cosines directly.
     """
     norms = word_counts.groupBy("course_id").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
-    unit = word_counts.join(broadcast_if_small(norms), "course_id") \
+    unit = word_counts.join(norms, "course_id") \
         .select("word", "course_id", (F.col("n") / F.col("norm")).alias("w"))
     gram = block_gram(unit, "word", "course_id", "w")
     return gram.where(F.col("dot") >= F.lit(threshold)).select(
@@ -163,44 +163,33 @@ def _minhash_partials(slots: int, seed: int):
                     current = best.get(course)
                     best[course] = values if current is None else np.minimum(current, values)
         if best:
-            courses = list(best)
-            yield pd.DataFrame({"course_id": courses, "sig": [best[c].tolist() for c in courses]})
+            for course, values in best.items():
+                yield pd.DataFrame({"course_id": course, "slot": np.arange(slots), "value": values})
     return partials
 
 
-def _merge_signatures():
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        stacked = np.vstack([np.asarray(s, dtype=np.int64) for s in pdf["sig"]])
-        return pd.DataFrame({"course_id": [pdf["course_id"].iat[0]],
-                             "sig": [stacked.min(axis=0).tolist()]})
-    return merge
-
-
-def minhash_signatures(entries: DataFrame, slots: int = 256, seed: int = 17) -> DataFrame:
-    """(course_id, sig): MinHash signature of each course's viewer set.
+def minhash_signatures(entries: DataFrame, slots: int = 1024, seed: int = 17) -> DataFrame:
+    """(course_id, slot, value): MinHash signature of each course's viewer set.
 
     Each task folds its (user, course) rows into per-course minima; the partial signatures
-    (one per course and task) are merged per course, so a course with a huge audience is
-    spread over all tasks rather than gathered into one.
+    (one per course and task) meet in a plain minimum per course and slot, so no task gathers
+    a course's signatures.
     """
-    schema = T.StructType([T.StructField("course_id", T.LongType()),
-                           T.StructField("sig", T.ArrayType(T.LongType()))])
     partial = entries.select("course_id", F.xxhash64("user_id").alias("user_hash")) \
-        .mapInPandas(_minhash_partials(slots, seed), schema)
-    return partial.groupBy("course_id").applyInPandas(_merge_signatures(), schema)
+        .mapInPandas(_minhash_partials(slots, seed), "course_id long, slot int, value long")
+    return partial.groupBy("course_id", "slot").agg(F.min("value").alias("value"))
 
 
 def similar_courses_approx(views: DataFrame, chapters: DataFrame, threshold: float = 0.5,
-                           slots: int = 256) -> DataFrame:
+                           slots: int = 1024) -> DataFrame:
     """(course_a, course_b, est_jaccard) for course pairs whose viewer sets look alike.
 
     est_jaccard is the share of signature slots on which two courses agree; agreeing slots
-    are counted with ``block_gram`` over (slot, value) keys. With 256 slots the standard
-    error is at most 0.031. Pairs estimated at or above ``threshold`` are returned.
+    are counted with ``block_gram`` over (slot, value) keys. With 1,024 slots the standard
+    error is at most 0.016. Pairs estimated at or above ``threshold`` are returned.
     """
     sigs = minhash_signatures(course_viewer_entries(views, chapters), slots)
-    slot_values = sigs.select("course_id", F.posexplode("sig").alias("slot", "value")) \
-        .select(F.concat_ws(":", F.col("slot").cast("string"), F.col("value").cast("string"))
+    slot_values = sigs.select(F.concat_ws(":", F.col("slot").cast("string"), F.col("value").cast("string"))
                 .alias("slot_value"), "course_id")
     gram = block_gram(slot_values, "slot_value", "course_id")
     est = gram.select(F.col("item_a").alias("course_a"), F.col("item_b").alias("course_b"),

@@ -6,7 +6,7 @@ folder as merge-on-read Parquet:
 * ``progress/batch=YYYY-MM-DD`` holds only the (user, course) rows a batch changed, with
   their new watched, total, ratio and points;
 * ``pairs/batch=YYYY-MM-DD`` holds the (user, chapter) pairs first seen in that batch;
-* ``_last_committed`` names the last batch whose rows are complete.
+* ``_commits`` holds a mark for each batch whose rows are complete.
 
 The table as of batch d is, for every (user, course), its row from the latest batch up to
 d, which equals the viewer progress over all rows received on or before d. A run picks up
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.points import DEFAULT_TIERS
-from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.operators.engagement import (add_points, catalogue_multiplicity,
                                                 count_course_chapters, known_views)
 
@@ -42,7 +41,7 @@ class ProgressTable:
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_last_committed")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
         return jvm, path, path.getFileSystem(conf)
 
     def last_committed(self) -> dt.date | None:
@@ -50,21 +49,13 @@ class ProgressTable:
         _, path, fs = self._fs()
         if not fs.exists(path):
             return None
-        stream = fs.open(path)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return dt.date.fromisoformat(text.strip())
+        return max((dt.date.fromisoformat(mark.getPath().getName()) for mark in fs.listStatus(path)),
+                   default=None)
 
     def _commit(self, batch: dt.date) -> None:
+        """Add an empty mark named by the date; earlier marks stay, so none is ever missing."""
         jvm, path, fs = self._fs()
-        temp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_last_committed.writing")
-        out = fs.create(temp, True)
-        out.write(bytearray(batch.isoformat().encode("utf-8")))
-        out.close()
-        fs.delete(path, False)
-        fs.rename(temp, path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, batch.isoformat()), True).close()
 
     # -- reading -------------------------------------------------------------------------
     def _committed(self, sub: str, upto: dt.date | None) -> DataFrame | None:
@@ -112,14 +103,14 @@ class ProgressTable:
             firsts = firsts.join(seen.select("user_id", "chapter_id"), ["user_id", "chapter_id"],
                                  "left_anti")
         firsts = firsts.cache()
-        catalogue = broadcast_if_small(catalogue_multiplicity(self.chapters))
+        catalogue = catalogue_multiplicity(self.chapters)
         gains = firsts.join(catalogue, "chapter_id").groupBy(*KEY, "batch") \
             .agg(F.sum("rows").alias("gain"))
         current = self.read()
         base = gains.join(current.select(*KEY, F.col("watched").alias("base")), KEY, "left")
         per_key = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
         steps = base.withColumn("watched", F.coalesce("base", F.lit(0)) + F.sum("gain").over(per_key)) \
-            .join(broadcast_if_small(count_course_chapters(self.chapters)), "course_id")
+            .join(count_course_chapters(self.chapters), "course_id")
         steps = add_points(steps, self.tiers).select(
             *KEY, F.col("watched").cast("long").alias("watched"), F.col("total").cast("long"),
             "ratio", "points", "batch")

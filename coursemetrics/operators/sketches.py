@@ -7,8 +7,8 @@ one Arrow batch. The partition summaries are summed by a shuffle of at most
 N / (capacity + 1), where N is the number of items, so a capacity of ``1 / eps`` gives an
 additive error of at most ``eps * N``.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, which merges register arrays map-side
-and never gathers the values themselves.
+Distinct counts use Spark's HyperLogLog sketches, which merge map-side and never gather the
+values themselves.
 """
 
 from __future__ import annotations
@@ -66,8 +66,10 @@ def top_frequent(items: DataFrame, column: str, k: int, eps: float,
         .select(F.col("item").alias(out_col), F.col("est_n").alias(count_col))
 
 
-def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01,
-                    out_col: str = "approx") -> DataFrame:
-    """HyperLogLog++ distinct count of ``column`` per key, as a double."""
-    return df.groupBy(*keys).agg(
-        F.approx_count_distinct(column, rsd).cast("double").alias(out_col))
+def approx_distinct(df: DataFrame, keys: list[str], column: str, out_col: str = "approx") -> DataFrame:
+    """Estimated distinct values of ``column`` per key, as a double; small counts are exact.
+
+    The sketch has 2^14 registers (standard error 0.8%) and lists its values while they are few.
+    """
+    return df.groupBy(*keys).agg(F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))), F.lit(0)).cast("double").alias(out_col))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions.calendar import seconds_between
 from coursemetrics.functions.parse import EDGE_SPACE_PATTERN
-from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.session import checkpoint_root
 
 
@@ -36,7 +35,7 @@ def course_viewer_counts(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """
     per_chapter_user = views.where(F.col("chapter_id").isNotNull()) \
         .groupBy("chapter_id", "user_id").agg(F.count(F.lit(1)).alias("rows"))
-    met = per_chapter_user.join(broadcast_if_small(course_memberships(chapters)), "chapter_id")
+    met = per_chapter_user.join(course_memberships(chapters), "chapter_id")
     per_course_user = met.groupBy("course_id", "user_id").agg(F.sum("rows").alias("rows"))
     return per_course_user.groupBy("course_id").agg(
         F.count("user_id").alias("viewers"), F.sum("rows").cast("long").alias("views"))
@@ -66,7 +65,7 @@ def unknown_chapter_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """
     known = chapters.select("chapter_id").where(F.col("chapter_id").isNotNull()).distinct()
     unknown = views.where(F.col("chapter_id").isNotNull()) \
-        .join(broadcast_if_small(known), "chapter_id", "left_anti")
+        .join(known, "chapter_id", "left_anti")
     return unknown.groupBy("chapter_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"),
         F.min("received_at").alias("first_received_at"))
@@ -101,7 +100,7 @@ def chapter_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
         "position", F.row_number().over(Window.partitionBy("course_id").orderBy("chapter_id")).cast("int"))
     pairs = views.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull()) \
         .select("user_id", "chapter_id").distinct()
-    furthest = pairs.join(broadcast_if_small(positioned), "chapter_id") \
+    furthest = pairs.join(positioned, "chapter_id") \
         .groupBy("user_id", "course_id").agg(F.max("position").alias("position"))
     stopped = furthest.groupBy("course_id", "position").agg(F.count(F.lit(1)).alias("stopped"))
     from_end = Window.partitionBy("course_id").orderBy(F.col("position").desc()) \
@@ -127,7 +126,7 @@ def viewer_retention_by_cohort(views: DataFrame) -> DataFrame:
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = active_months.join(cohorts, "user_id").groupBy("cohort_month", "month") \
         .agg(F.count(F.lit(1)).alias("active"))
-    return active.join(broadcast_if_small(sizes), "cohort_month").select(
+    return active.join(sizes, "cohort_month").select(
         "cohort_month", "month",
         F.months_between("month", "cohort_month").cast("int").alias("months_since"),
         "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.operators import exams as ex
+from coursemetrics.session import case_sensitive
 from coursemetrics.tables import EXAM_RESULTS, read_table
 
 
@@ -55,14 +58,18 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exams.select("year", "subject", ex.parse_score(F.col("score")).alias("scores"))
 
 
-def subject_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.subject_year_pivot(_exams(spark, tables_dir))
+def subject_year_pivot(spark: SparkSession, tables_dir: str,
+                       subjects: Sequence[str] | None = None) -> DataFrame:
+    """One row per year and one mean column per subject, of the given subjects if any.
+
+    Subjects may differ in case alone, so the columns live in a case-sensitive session.
+    """
+    return ex.subject_year_pivot(_exams(case_sensitive(spark), tables_dir), subjects)
 
 
 def pivot_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The year-by-subject pivot with the subjects given, skipping the discovery pass."""
-    exams = _exams(spark, tables_dir)
-    return ex.subject_year_pivot(exams, ["Art", "Biology", "Chemistry", "English", "Math"])
+    """The pivot step of the year-by-subject report, over every subject."""
+    return subject_year_pivot(spark, tables_dir)
 
 
 def subject_quarter_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,13 +261,3 @@ PROJECT_COLUMNS_SQL = f"""
 WITH {PARSED_CTE}
 SELECT year, subject, v AS scores FROM parsed
 """
-
-PIVOT_AVG_SQL = f"""
-WITH {PARSED_CTE}
-SELECT year, avg(v) FILTER (WHERE subject = 'Art') AS "Art",
-       avg(v) FILTER (WHERE subject = 'Biology') AS "Biology",
-       avg(v) FILTER (WHERE subject = 'Chemistry') AS "Chemistry",
-       avg(v) FILTER (WHERE subject = 'English') AS "English",
-       avg(v) FILTER (WHERE subject = 'Math') AS "Math"
-FROM parsed GROUP BY year
-"""

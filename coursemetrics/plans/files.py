@@ -5,12 +5,15 @@ writes its result; ``coursemetrics.__main__`` exposes them on the command line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.operators import engagement as eng
 from coursemetrics.operators import exams as ex
 from coursemetrics.operators import keywords as kw
+from coursemetrics.session import case_sensitive
 from coursemetrics.sources import readers, writers
 
 
@@ -50,8 +53,8 @@ def run_top_keywords(spark: SparkSession, subtitles_path: str, stop_words_path:
 
 def run_derive_stopwords(spark: SparkSession, lines: DataFrame, output_path: str) -> None:
     """Write the every-course stop list as a one-word-per-line text file."""
-    words = kw.derive_stopwords(lines).orderBy("word")
-    writers.write_lines(words.select(F.col("word").alias("line")), output_path, single_file=True)
+    words = kw.derive_stopwords(lines)
+    writers.write_lines(words.select(F.col("word").alias("line")), output_path)
 
 
 def subject_year_averages_from_csv(spark: SparkSession, exams_csv: str) -> DataFrame:
@@ -59,8 +62,10 @@ def subject_year_averages_from_csv(spark: SparkSession, exams_csv: str) -> DataF
     return ex.subject_year_averages_sql(readers.read_csv_with_header(spark, exams_csv))
 
 
-def subject_year_pivot_from_csv(spark: SparkSession, exams_csv: str) -> DataFrame:
-    return ex.subject_year_pivot(readers.read_csv_with_header(spark, exams_csv))
+def subject_year_pivot_from_csv(spark: SparkSession, exams_csv: str,
+                                subjects: Sequence[str] | None = None) -> DataFrame:
+    """The year-by-subject means; subjects that differ in case alone have columns of their own."""
+    return ex.subject_year_pivot(readers.read_csv_with_header(case_sensitive(spark), exams_csv), subjects)
 
 
 def run_exam_reports(spark: SparkSession, exams_csv: str, output_path: str) -> None:

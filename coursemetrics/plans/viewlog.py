@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coursemetrics.operators import merge, pairs, sketches
 from coursemetrics.operators import viewlog as vl
-from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.session import scratch_dir
 from coursemetrics.sources import readers, writers
 from coursemetrics.tables import (CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES,
@@ -105,13 +104,13 @@ def views_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chapter_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(chapter_id, approx_viewers): HyperLogLog++ estimate of distinct viewers."""
+    """(chapter_id, approx_viewers): HyperLogLog estimate of distinct viewers."""
     views = _views(spark, tables_dir).where(F.col("chapter_id").isNotNull())
-    return sketches.approx_distinct(views, ["chapter_id"], "user_id", 0.01, "approx_viewers")
+    return sketches.approx_distinct(views, ["chapter_id"], "user_id", "approx_viewers")
 
 
 def course_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(course_id, approx_viewers): HyperLogLog++ estimate of distinct viewers per course.
+    """(course_id, approx_viewers): HyperLogLog estimate of distinct viewers per course.
 
     Sketches are built per chapter first, where the view log is partitioned naturally,
     then the chapter's (user) rows meet the catalogue; the per-course estimate merges the
@@ -119,8 +118,8 @@ def course_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     views = _views(spark, tables_dir).where(F.col("chapter_id").isNotNull() & F.col("user_id").isNotNull())
     members = vl.course_memberships(_chapters(spark, tables_dir))
-    met = views.select("chapter_id", "user_id").join(broadcast_if_small(members), "chapter_id")
-    return sketches.approx_distinct(met, ["course_id"], "user_id", 0.01, "approx_viewers")
+    met = views.select("chapter_id", "user_id").join(members, "chapter_id")
+    return sketches.approx_distinct(met, ["course_id"], "user_id", "approx_viewers")
 
 
 def top_chapters_approx(spark: SparkSession, tables_dir: str, k: int = 20,

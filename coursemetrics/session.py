@@ -32,6 +32,16 @@ def build_session(app_name: str = "coursemetrics", master: str | None = None,
     return builder.getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside the caller's in which column names differ by case; the caller's time
+    zone and number of shuffle partitions carry over."""
+    session = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; fails when none is set."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)

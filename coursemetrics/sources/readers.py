@@ -19,7 +19,6 @@ from coursemetrics.functions.parse import (INTEGER_PATTERN, field_at, parse_long
 
 # Exact export time format: yyyy-MM-dd HH:mm:ss
 EXPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -108,18 +107,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     A line is valid (``reason`` NULL) when it has at least two fields after dropping
     trailing empty ones and the first two are a sign and ASCII digits fitting a signed
     64-bit integer. ``viewed_at`` is set only when the third field is exactly
-    ``yyyy-MM-dd HH:mm:ss``.
+    ``yyyy-MM-dd HH:mm:ss``, taken as UTC whatever the session's time zone. ``reason`` is
+    ``fields`` for a line of fewer than two fields, else the names of the ids that fail.
     """
     fields = split_fields(F.col("line"))
     first, second, third = field_at(fields, 0), field_at(fields, 1), field_at(fields, 2)
     user, chapter = parse_long_strict(first), parse_long_strict(second)
-    reason = (F.when(F.size(fields) < 2, "fewer than two fields")
-              .when(~first.rlike(INTEGER_PATTERN), "user id is not an integer")
-              .when(user.isNull(), "user id out of range")
-              .when(~second.rlike(INTEGER_PATTERN), "chapter id is not an integer")
-              .when(chapter.isNull(), "chapter id out of range"))
+    failing = F.concat_ws(",", F.when(user.isNull(), "user_id"), F.when(chapter.isNull(), "chapter_id"))
+    reason = F.when(F.size(fields) < 2, "fields").when(failing != "", failing)
     viewed_at = F.when(third.rlike(EXPORT_TIME_PATTERN),
-                       F.try_to_timestamp(third, F.lit(EXPORT_TIME_FORMAT)).cast("timestamp_ntz"))
+                       third.try_cast("timestamp_ntz"))
     return lines.select("shard", "line_no", "line", user.alias("user_id"),
                         chapter.alias("chapter_id"), viewed_at.alias("viewed_at"),
                         reason.alias("reason"))

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursemetrics.functions.calendar import hour_start
 from coursemetrics.functions.points import DEFAULT_TIERS, bucket_points, completion_ratio
-from coursemetrics.operators.broadcast import broadcast_if_small
 from coursemetrics.operators.engagement import (catalogue_multiplicity, count_course_chapters,
                                                 known_views)
 from coursemetrics.sources import snapshots
@@ -51,12 +50,12 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: Da
     readers take every pair's latest count) and rewrites the small score table from it. Late rows, repeats and batch boundaries cannot
     change the final answer, which equals the batch course scores over all rows.
     """
-    catalogue = broadcast_if_small(catalogue_multiplicity(chapters))
+    catalogue = catalogue_multiplicity(chapters)
     pairs = known_views(views).select("user_id", "chapter_id").dropDuplicates()
     watched = pairs.join(catalogue, "chapter_id").groupBy("user_id", "course_id") \
         .agg(F.sum("rows").alias("watched"))
-    totals = broadcast_if_small(count_course_chapters(chapters))
-    labels = broadcast_if_small(titles.select("course_id", "title"))
+    totals = count_course_chapters(chapters)
+    labels = titles.select("course_id", "title")
     progress_path = f"{output_path.rstrip('/')}/progress"
     scores_path = f"{output_path.rstrip('/')}/scores"
 

@@ -79,8 +79,8 @@ def test_clean_table_and_rejects(exams, spark):
     assert (5, "C2", "Art", 2005, 1, None, None) not in got
     assert len([g for g in got if g[0] == 10]) == 1
     reasons = {r.student_id: r.reason for r in rejected.collect()}
-    assert reasons[3] == "unparseable score" and reasons[11] == "score out of range"
-    assert reasons[6] == "bad year" and reasons[8] == "empty subject" and reasons[9] == "bad year"
+    assert reasons[3] == reasons[11] == "score"
+    assert (reasons[6], reasons[8], reasons[9]) == ("year", "subject", "year,quarter")
 
 
 def test_grade_mismatch_bands(spark):

@@ -91,13 +91,13 @@ def test_course_scores_job_from_files(spark, tmp_path):
     write(str(tmp_path / "in" / "views-2.csv"), "13,96\n14,99\n13,100\n")
     write(str(tmp_path / "in" / "chapters.csv"),
           "".join(f"{c},{1 if c < 99 else 2 if c == 99 else 3}\n" for c in range(96, 110)))
-    write(str(tmp_path / "in" / "titles.csv"), "1,How to find a better job\n2,Work faster\n3,Content\n")
+    write(str(tmp_path / "in" / "titles.csv"), "1,Sketching for beginners\n2,Bread at home\n3,Content\n")
     out = str(tmp_path / "out")
     main(["course-scores", "--views", str(tmp_path / "in" / "views-*.csv"),
           "--chapters", str(tmp_path / "in" / "chapters.csv"),
           "--titles", str(tmp_path / "in" / "titles.csv"), "--out", out])
     lines = sorted(r.line for r in readers.read_text_lines(spark, out).collect())
-    assert lines == ["(Content,(3,0))", "(How to find a better job,(1,6))", "(Work faster,(2,10))"]
+    assert lines == ["(Bread at home,(2,10))", "(Content,(3,0))", "(Sketching for beginners,(1,6))"]
 
 
 def test_top_keywords_job_writes_ranked_records(spark, tmp_path):
