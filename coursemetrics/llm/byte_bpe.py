@@ -122,13 +122,7 @@ class Codec:
         self.ids = list(self.ranks.values())
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
-        size = max(self.ids, default=-1) + 1
-        tokens = [b""] * size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.lengths = np.fromiter(map(len, tokens), np.int64, size)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.tokens = dict(zip(self.ids, self.ranks))
 
     def _learn(self, pieces: set[str]) -> None:
         texts = list(pieces)
@@ -153,15 +147,8 @@ class Codec:
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     def decode_rows(self, rows: pa.Array) -> pa.Array:
-        """The bytes of each row's ids, gathered from the vocabulary in one step for all rows."""
-        ids = rows.flatten().to_numpy(zero_copy_only=False)
-        counts = rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        lengths = self.lengths[ids]
-        upto = np.concatenate(([0], np.cumsum(lengths)))
-        source = np.repeat(self.starts[ids] - upto[:-1], lengths) + np.arange(upto[-1])
-        ends = upto[np.concatenate(([0], np.cumsum(counts)))].tolist()
-        data = self.bytes[source].tobytes()
-        return pa.array([data[a:b] for a, b in itertools.pairwise(ends)], pa.binary())
+        return pa.array([b"".join(map(self.tokens.__getitem__, row.values.to_pylist())) for row in rows],
+                        pa.binary())
 
 
 class ByteBpe:
