@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by format. They seed a
 search for identifiers that the formats miss, such as card numbers run together or mistyped:
-a lexical pattern is the word before or after an identifier with the identifier's shape.
+a lexical pattern is an identifier's shape, alone or with the word before or after it.
 Patterns and identifiers form a graph; a pattern is scored by the share of its identifiers that
 are personal data, an identifier by its best pattern, in turns. Identifiers met through a
 pattern of high confidence are added to the findings.
@@ -26,7 +26,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_IDENTIFIER = re.compile(r"(?<![^\s])[^\s]*?[0-9][^\s]*")
+# A word with a digit, taken together with a dialling and area code before it.
+_IDENTIFIER = re.compile(r"(?<!\S)(?:\+[0-9]{1,3} ?\([0-9]{1,5}\) ?)?[^\s0-9]*[0-9]\S*")
 _NOT_DIGITS = str.maketrans("", "", " ().+-")
 
 
@@ -92,7 +93,7 @@ def identifiers(text: str, found: list[tuple[int, int, int]]) -> list[tuple]:
                    + (text[end:end + 40].split()[:1] or ["$"])]
         own = shape(token)
         out.append((start, end, token, touching[0][1] if touching else None,
-                    [f"{context[0]} {own} _", f"_ {own} {context[1]}"]))
+                    [f"{context[0]} {own} _", f"_ {own} {context[1]}", f"_ {own} _"]))
     return out
 
 
