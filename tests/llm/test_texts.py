@@ -10,7 +10,6 @@ import re
 import pytest
 import sentencepiece
 import tiktoken
-from pyspark.sql import functions as F
 
 from coursemetrics.llm import queries
 from coursemetrics.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
