@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.functions.parse import (INTEGER_PATTERN, field_at, parse_long_strict,
+from coursemetrics.functions.parse import (field_at, parse_long_strict,
                                            required_field, split_fields)
 
 # Exact export time format: yyyy-MM-dd HH:mm:ss
