@@ -259,3 +259,20 @@ def exam_results_clean(exams: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(grade != "", grade).alias("grade"))
     rejected = checked.where(F.col("reason").isNotNull())
     return clean, rejected
+
+
+def exam_center_comparison(exams: DataFrame) -> DataFrame:
+    """(exam_center_id, exams, avg_score, expected_score) over the valid exam rows.
+
+    A row's expected score is the mean of its subject and year over all centres, so a centre
+    is held against what its own mix of exams would score elsewhere. Rows are first summed per
+    centre, subject and year; a NULL centre is a group of its own.
+    """
+    clean, _ = exam_results_clean(exams)
+    sums = clean.groupBy("exam_center_id", "subject", "year").agg(
+        F.count(F.lit(1)).alias("exams"), F.sum("score").alias("total"))
+    alike = Window.partitionBy("subject", "year")
+    expected = F.sum("total").over(alike) / F.sum("exams").over(alike) * F.col("exams")
+    return sums.withColumn("expected", expected).groupBy("exam_center_id").agg(
+        F.sum("exams").alias("exams"), (F.sum("total") / F.sum("exams")).alias("avg_score"),
+        (F.sum("expected") / F.sum("exams")).alias("expected_score"))

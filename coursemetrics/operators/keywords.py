@@ -2,8 +2,8 @@
 
 Tokens come from ``coursemetrics.functions.text``. A stop word matches a token exactly,
 with no trimming or case folding, so an entry such as ``The`` never matches anything.
-Removing stop words is a left-anti join against the distinct stop list, which Spark broadcasts when
-size check; unlike ``subtract`` or ``exceptAll`` it keeps every occurrence of other words.
+Removing stop words is a left-anti join against the distinct stop list, which Spark broadcasts
+by its size; unlike ``subtract`` or ``exceptAll`` it keeps every occurrence of other words.
 
 Counting words is a hash aggregate with map-side partial counts, so a very frequent word
 is combined inside each task before the shuffle. Rankings use ``orderBy().limit()``
@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemetrics.functions.text import explode_tokens
+from coursemetrics.functions.text import clean_line, explode_tokens, is_token, split_on_spaces
+from coursemetrics.session import checkpoint_root
 
 
 def subtitle_tokens(lines: DataFrame,
@@ -161,6 +162,38 @@ def course_keyword_tfidf(lines: DataFrame, stop_words: DataFrame, k: int = 10) -
         "course_id", F.col("rank").cast("int").alias("rank"), "word", "tfidf")
 
 
+def subtitle_phrases(lines: DataFrame, stop_words: DataFrame, threshold: float = 10.83) -> DataFrame:
+    """(first_word, second_word, n, score): neighbouring words that meet more often than chance.
+
+    Pairs are two tokens in a row within a line, neither a stop word. ``score`` is the
+    log-likelihood ratio of the pair's two-by-two table; the default threshold is the 0.1%
+    level of its chi-squared distribution. The text is read once: pair counts are checkpointed
+    and all totals come from them.
+    """
+    tokens = lines.select(F.filter(split_on_spaces(clean_line(F.col("line"))), is_token).alias("t"))
+    pair = F.explode(F.arrays_zip(F.slice("t", F.lit(1), F.size("t") - 1).alias("first_word"),
+                                  F.slice("t", F.lit(2), F.size("t") - 1).alias("second_word")))
+    counts = tokens.where(F.size("t") > 1).select(pair.alias("p")).select("p.*") \
+        .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("first_word", "second_word"):
+        counts = counts.join(stop_list(stop_words).withColumnRenamed("word", side), side, "left_anti")
+    checkpoint_root(lines.sparkSession)
+    counts = counts.select("first_word", "second_word", "n").checkpoint()
+    total = F.lit(float(counts.agg(F.sum("n")).first()[0] or 0))
+    told = counts.withColumn("a", F.sum("n").over(Window.partitionBy("first_word"))) \
+        .withColumn("b", F.sum("n").over(Window.partitionBy("second_word")))
+    n, a, b = (F.col(c).cast("double") for c in ("n", "a", "b"))
+
+    def cell(count, row, column):
+        return F.when(count > 0, count * F.log(count * total / (row * column))).otherwise(0.0)
+
+    score = 2 * (cell(n, a, b) + cell(a - n, a, total - b) + cell(b - n, total - a, b)
+                 + cell(total - a - b + n, total - a, total - b))
+    return told.withColumn("score", score) \
+        .where((n * total > a * b) & (F.col("score") >= threshold)) \
+        .select("first_word", "second_word", "n", "score")
+
+
 # A stop-list entry can match a cleaned token only when it holds just ASCII lower-case
 # letters and the white space the cleaner keeps, with at least one letter.
 MATCHABLE_PATTERN = r"^[a-z\t\n\u000B\f\r]*[a-z][a-z\t\n\u000B\f\r]*\z"

@@ -9,14 +9,19 @@ a window over that file, so a file is the largest unit any task handles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.parse import trim_space
+from coursemetrics.functions.text import explode_tokens
+from coursemetrics.operators.keywords import remove_stopwords
 
 TIME_LINE_PATTERN = (r"^\s*(\d{2}):(\d{2}):(\d{2})[,.](\d{3})\s*-->\s*"
                      r"(\d{2}):(\d{2}):(\d{2})[,.](\d{3})")
 
+# A line that holds two times and nothing else, once trimmed.
+EXACT_TIME_LINE = r"^\d{2}:\d{2}:\d{2},\d{3} --> \d{2}:\d{2}:\d{2},\d{3}\z"
+
 
 def _millis(text, first_group: int):
     parts = [F.regexp_extract(text, TIME_LINE_PATTERN, first_group + i).cast("long")
@@ -57,3 +62,48 @@ def subtitle_cues(lines: DataFrame) -> DataFrame:
         F.when(timed, _millis(F.col("time_text"), 1)).alias("start_ms"),
         F.when(timed, _millis(F.col("time_text"), 5)).alias("end_ms"),
         F.array_join(F.transform("speech", lambda s: s["text"]), "\n").alias("text"))
+
+
+def _exact_millis(line, first_group: int):
+    """Start (group 1) or end (group 5) of an exact time line; NULL for other lines."""
+    text = trim_space(line)
+    return F.when(text.rlike(EXACT_TIME_LINE), _millis(text, first_group))
+
+
+def chapter_lengths(lines: DataFrame) -> DataFrame:
+    """(chapter_id, length_ms): the latest end of a subtitle, for chapters that have one."""
+    return lines.groupBy("chapter_id").agg(F.max(_exact_millis(F.col("line"), 5)).alias("length_ms")) \
+        .where(F.col("length_ms").isNotNull())
+
+
+def search_index(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """(word, course_id, chapter_id, n, first_ms): where each non-stop word is spoken.
+
+    ``n`` counts the word in the chapter's file, repeated rows again; ``first_ms`` is the start
+    of the earliest cue with it, NULL when no time line comes before the word.
+    """
+    above = Window.partitionBy("course_id", "chapter_id").orderBy("line_no", "line_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    timed = lines.withColumn("at_ms", F.last(_exact_millis(F.col("line"), 1), ignorenulls=True).over(above))
+    tokens = remove_stopwords(explode_tokens(timed, "line", ("course_id", "chapter_id", "at_ms")), stop_words)
+    return tokens.groupBy("word", "course_id", "chapter_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at_ms").alias("first_ms"))
+
+
+def _bucket(word, buckets: int):
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_search_index(index: DataFrame, path: str, buckets: int = 64) -> None:
+    """Write the index in folders by a hash of the word, sorted by word within each file, so a
+    look-up opens one folder and skips most of its row groups."""
+    index.withColumn("bucket", _bucket(F.col("word"), buckets)) \
+        .repartitionByRange("bucket", "word", "chapter_id").sortWithinPartitions("bucket", "word") \
+        .write.partitionBy("bucket").parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str, buckets: int = 64) -> DataFrame:
+    """The index rows of one word (lower case), most frequent first; ``buckets`` as written."""
+    number = spark.range(1).select(_bucket(F.lit(word), buckets)).first()[0]
+    return spark.read.parquet(path).where((F.col("bucket") == number) & (F.col("word") == word)) \
+        .drop("bucket").orderBy(F.col("n").desc(), "course_id", "chapter_id")

@@ -125,6 +125,11 @@ def exam_results_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.exam_results_clean(_exams(spark, tables_dir))[0]
 
 
+def exam_center_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each centre's mean score beside the mean expected from its subjects and years."""
+    return ex.exam_center_comparison(_exams(spark, tables_dir))
+
+
 def exam_results_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.exam_results_clean(_exams(spark, tables_dir))[1]
 
@@ -261,3 +266,11 @@ PROJECT_COLUMNS_SQL = f"""
 WITH {PARSED_CTE}
 SELECT year, subject, v AS scores FROM parsed
 """
+
+EXAM_CENTER_COMPARISON_SQL = f"""
+WITH clean AS ({EXAM_RESULTS_CLEAN_SQL}), expected AS (
+  SELECT *, avg(score) OVER (PARTITION BY subject, year) AS e FROM clean
+)
+SELECT exam_center_id, count(*) AS exams, avg(score) AS avg_score, avg(e) AS expected_score
+FROM expected GROUP BY exam_center_id
+"""

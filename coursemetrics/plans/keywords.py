@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemetrics.functions import text
 from coursemetrics.operators import keywords as kw
 from coursemetrics.operators import pairs, sketches, subtitles
+from coursemetrics.session import scratch_dir
 from coursemetrics.tables import STOP_WORDS, SUBTITLE_LINES, read_table
 
 
@@ -110,6 +111,20 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10,
     return sketches.top_frequent(tokens, "word", k, eps, "word", "est_n")
 
 
+def subtitle_phrases(spark: SparkSession, tables_dir: str, threshold: float = 10.83) -> DataFrame:
+    """Two-word terms of the subtitles, with their counts and likelihood ratios."""
+    return kw.subtitle_phrases(_lines(spark, tables_dir), _stop(spark, tables_dir), threshold)
+
+
+def subtitle_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the search index of the subtitles under the shared checkpoint folder, in the
+    layout that ``subtitles.look_up`` reads, and read it back."""
+    folder = scratch_dir(spark, "subtitle-index")
+    subtitles.write_search_index(
+        subtitles.search_index(_lines(spark, tables_dir), _stop(spark, tables_dir)), folder)
+    return spark.read.parquet(folder).drop("bucket")
+
+
 def subtitle_cues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subtitles.subtitle_cues(_lines(spark, tables_dir))
 
@@ -274,3 +289,49 @@ SELECT line_id, word FROM kept
 SCAN_WORD_LIST_SQL = """
 SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
 """
+
+SUBTITLE_PHRASES_SQL = r"""
+WITH split AS (
+  SELECT list_filter(string_split(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' '),
+                     lambda w: regexp_matches(w, '[^\x00-\x20]')) AS t
+  FROM subtitle_lines
+), placed AS (
+  SELECT t, unnest(range(1, len(t))) AS i FROM split
+), stop AS (
+  SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
+), pairs AS (
+  SELECT t[i] AS first_word, t[i + 1] AS second_word, count(*) AS n FROM placed GROUP BY ALL
+), told AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) AS a,
+         CAST(sum(n) OVER (PARTITION BY second_word) AS DOUBLE) AS b, CAST(sum(n) OVER () AS DOUBLE) AS t
+  FROM pairs WHERE first_word NOT IN (SELECT word FROM stop) AND second_word NOT IN (SELECT word FROM stop)
+), scored AS (
+  SELECT *, 2 * (n * ln(n * t / (a * b))
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0
+           THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END) AS score
+  FROM told
+)
+SELECT first_word, second_word, n, score FROM scored WHERE n * t > a * b AND score >= 10.83
+"""
+
+SUBTITLE_SEARCH_INDEX_SQL = r"""
+WITH trimmed AS (
+  SELECT *, regexp_extract(line, '^\s*(\d{2}:\d{2}:\d{2},\d{3}) --> \d{2}:\d{2}:\d{2},\d{3}\s*$', 1) AS clock
+  FROM subtitle_lines
+), timed AS (
+  SELECT *, last_value(CASE WHEN clock <> '' THEN CAST(clock[1:2] AS BIGINT) * 3600000 + CAST(clock[4:5] AS BIGINT) * 60000
+                            + CAST(clock[7:8] AS BIGINT) * 1000 + CAST(clock[10:12] AS BIGINT) END IGNORE NULLS)
+         OVER (PARTITION BY course_id, chapter_id ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING) AS at_ms
+  FROM trimmed
+), pieces AS (
+  SELECT course_id, chapter_id, at_ms,
+         unnest(string_split(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' ')) AS word
+  FROM timed
+)
+SELECT word, course_id, chapter_id, count(*) AS n, min(at_ms) AS first_ms FROM pieces
+WHERE regexp_matches(word, '[^\x00-\x20]')
+  AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY word, course_id, chapter_id
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from coursemetrics.operators import merge, pairs, sketches
 from coursemetrics.operators import viewlog as vl
+from coursemetrics.operators import watching
 from coursemetrics.session import scratch_dir
 from coursemetrics.sources import readers, writers
 from coursemetrics.tables import (CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES,
-                                  VIEW_EXPORT_LINES, read_table)
+                                  SUBTITLE_LINES, VIEW_EXPORT_LINES, read_table)
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +58,17 @@ def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.viewer_sessions(_views(spark, tables_dir))
 
 
+def course_view_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a course's audience departs sharply from its last four weeks."""
+    return watching.course_view_alerts(_views(spark, tables_dir), _chapters(spark, tables_dir))
+
+
+def course_watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, views cut short and seconds watched per course."""
+    return watching.course_watch_time(
+        _views(spark, tables_dir), read_table(spark, tables_dir, SUBTITLE_LINES), _chapters(spark, tables_dir))
+
+
 def views_daily_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the view log, without exact redeliveries, into one folder per UTC viewing
     date under the shared checkpoint folder, and read the archive back."""
@@ -339,3 +351,52 @@ SELECT a.cohort_month, a.month,
        s.cohort_size, a.active, a.active / s.cohort_size AS share
 FROM active a JOIN sizes s USING (cohort_month)
 """
+
+COURSE_VIEW_ALERTS_SQL = """
+WITH members AS (
+  SELECT DISTINCT chapter_id, course_id FROM course_chapters WHERE course_id IS NOT NULL
+), seen AS (
+  SELECT m.course_id, CAST(v.viewed_at AS DATE) AS view_date, count(DISTINCT v.user_id) AS viewers
+  FROM chapter_views v JOIN members m USING (chapter_id)
+  WHERE v.user_id IS NOT NULL AND v.viewed_at IS NOT NULL GROUP BY 1, 2
+), days AS (
+  SELECT course_id, CAST(unnest(generate_series(min(view_date), (SELECT max(view_date) FROM seen),
+                                                INTERVAL 1 DAY)) AS DATE) AS view_date
+  FROM seen GROUP BY course_id
+), daily AS (
+  SELECT d.course_id, d.view_date, coalesce(s.viewers, 0) AS viewers FROM days d LEFT JOIN seen s
+  ON s.course_id = d.course_id AND s.view_date = d.view_date
+), judged AS (
+  SELECT *, avg(viewers) OVER before AS expected, stddev_samp(viewers) OVER before AS spread,
+         count(*) OVER before AS known
+  FROM daily WINDOW before AS (PARTITION BY course_id ORDER BY view_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT course_id, view_date, viewers, expected FROM judged
+WHERE known = 28 AND abs(viewers - expected) > 3 * greatest(spread, 1)
+"""
+
+COURSE_WATCH_TIME_SQL = r"""
+WITH ends AS (
+  SELECT chapter_id,
+         regexp_extract(line, '^\s*\d{2}:\d{2}:\d{2},\d{3} --> (\d{2}:\d{2}:\d{2},\d{3})\s*$', 1) AS clock
+  FROM subtitle_lines
+), lengths AS (
+  SELECT chapter_id, 1000 * max(CAST(clock[1:2] AS BIGINT) * 3600000 + CAST(clock[4:5] AS BIGINT) * 60000
+                                + CAST(clock[7:8] AS BIGINT) * 1000 + CAST(clock[10:12] AS BIGINT)) AS length
+  FROM ends WHERE clock <> '' GROUP BY chapter_id
+), moments AS (
+  SELECT user_id, viewed_at, lead(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) AS next_at
+  FROM (SELECT DISTINCT user_id, viewed_at FROM chapter_views
+        WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL)
+), lasted AS (
+  SELECT v.chapter_id, l.length, epoch_us(m.next_at) - epoch_us(m.viewed_at) AS gap
+  FROM (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views) v
+  JOIN moments m ON v.user_id = m.user_id AND v.viewed_at = m.viewed_at
+  JOIN lengths l ON v.chapter_id = l.chapter_id
+)
+SELECT m.course_id, count(*) AS views, count(*) FILTER (WHERE gap < length) AS cut_short,
+       sum(least(gap, length)) / 1e6 AS watched_seconds
+FROM lasted JOIN (SELECT DISTINCT chapter_id, course_id FROM course_chapters WHERE course_id IS NOT NULL) m
+  USING (chapter_id)
+GROUP BY m.course_id
+"""
