@@ -1,69 +1,34 @@
 """One-pass summaries with bounded error: frequent items and distinct counts.
 
-``frequent_items`` keeps a Misra-Gries summary of ``capacity`` counters per partition,
-built batch by batch inside ``mapInPandas`` so each task holds at most the counters plus
-one Arrow batch. The partition summaries are summed by a shuffle of at most
-``capacity`` rows per partition. Every estimate is an undercount by at most
-N / (capacity + 1), where N is the number of items, so a capacity of ``1 / eps`` gives an
-additive error of at most ``eps * N``.
-
-Distinct counts use Spark's HyperLogLog sketches, which merge map-side and never gather the
-values themselves.
+Both use Spark's own sketches, which are built inside each task and merged, so no values are
+gathered. Frequent items are merged in two levels: a job of very many tasks then never sends
+all of its sketches to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _summaries(capacity: int):
-    """Per-partition Misra-Gries summariser for ``mapInPandas``.
-
-    Built as a closure over pandas only, so executors need nothing but pandas to run it.
-    """
-    def prune(counts: pd.Series) -> pd.Series:
-        # Subtract the (capacity+1)-th largest count and keep the positive counters.
-        if len(counts) <= capacity:
-            return counts
-        ordered = counts.sort_values(ascending=False, kind="stable")
-        cut = ordered.iloc[capacity]
-        kept = ordered.iloc[:capacity] - cut
-        return kept[kept > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["item"].value_counts(dropna=True)
-            summary = prune(summary.add(counts, fill_value=0).astype("int64"))
-        if len(summary):
-            yield pd.DataFrame({"item": summary.index, "count": summary.values.astype("int64")})
-    return summarise
 
-
-def frequent_items(items: DataFrame, column: str, eps: float) -> DataFrame:
-    """(item, est_n) with est_n in [c - eps*N, c] for every item that may be frequent.
-
-    Items with true count above eps * N are always present; est_n never exceeds c.
-    """
-    capacity = int(1.0 / eps) + 1
-    item_type = items.schema[column].dataType
-    schema = T.StructType([T.StructField("item", item_type), T.StructField("count", T.LongType())])
-    partial = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()) \
-        .mapInPandas(_summaries(capacity), schema)
-    return partial.groupBy("item").agg(F.sum("count").cast("long").alias("est_n"))
+_MERGERS = 64
 
 
 def top_frequent(items: DataFrame, column: str, k: int, eps: float,
                  out_col: str, count_col: str) -> DataFrame:
-    """The k items with the largest one-pass estimates, ties broken by the item."""
-    est = frequent_items(items, column, eps)
-    return est.orderBy(F.col("est_n").desc(), F.col("item").asc()).limit(k) \
-        .select(F.col("item").alias(out_col), F.col("est_n").alias(count_col))
+    """The k items with the largest estimated counts; NULL items are left out.
+
+    With N items, an estimate is never below the true count and exceeds it by at most eps * N.
+    """
+    # A table of m slots is filled to three quarters and errs by up to 3.5 N / m.
+    tracked = max(k, math.ceil(0.75 * 3.5 / eps))
+    merged = items.where(F.col(column).isNotNull()).select(F.col(column).alias("item")) \
+        .groupBy((F.spark_partition_id() % _MERGERS).alias("merger")) \
+        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch")) \
+        .groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    return merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))) \
+        .select(F.col("item").alias(out_col), F.col("count").alias(count_col))
 
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, out_col: str = "approx") -> DataFrame:

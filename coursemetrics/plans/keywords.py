@@ -105,7 +105,7 @@ def stop_list_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10,
                         eps: float = 0.00025) -> DataFrame:
-    """(word, est_n): frequent non-stop words from one Misra-Gries pass over the tokens."""
+    """(word, est_n): frequent non-stop words from one pass over the tokens."""
     tokens = kw.remove_stopwords(text.explode_tokens(_lines(spark, tables_dir)),
                                  _stop(spark, tables_dir))
     return sketches.top_frequent(tokens, "word", k, eps, "word", "est_n")

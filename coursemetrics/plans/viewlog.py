@@ -136,7 +136,7 @@ def course_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_chapters_approx(spark: SparkSession, tables_dir: str, k: int = 20,
                         eps: float = 0.0005) -> DataFrame:
-    """(chapter_id, est_views): the most viewed chapters from one Misra-Gries pass."""
+    """(chapter_id, est_views): the most viewed chapters from one pass."""
     views = _views(spark, tables_dir).where(F.col("chapter_id").isNotNull())
     return sketches.top_frequent(views, "chapter_id", k, eps, "chapter_id", "est_views")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.parse import (field_at, parse_long_strict,
@@ -91,14 +91,20 @@ def read_view_shards(spark: SparkSession, pattern: str) -> DataFrame:
 def read_export_shards(spark: SparkSession, pattern: str) -> DataFrame:
     """(shard, line_no, line) for every physical line of every shard matching ``pattern``.
 
-    Each shard is read whole (``wholetext``) so lines can be numbered from 1 within it;
-    shards are small files. A line keeps a carriage return that preceded its line feed.
+    Shards are split over tasks like any text file. Lines are numbered within their split, and
+    a first count of lines per split tells where each split starts. A line keeps a carriage
+    return that preceded its line feed.
     """
-    files = spark.read.text(pattern, wholetext=True) \
-        .select(F.input_file_name().alias("shard"), F.col("value").alias("text"))
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    lines = files.select("shard", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("shard", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    text = spark.read.text(pattern, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("shard"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"))
+    sizes = text.groupBy("shard", "start").agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("shard").orderBy("start")) - F.col("size")
+    in_split = Window.partitionBy("shard", "start").orderBy("place")
+    return text.withColumn("place", F.monotonically_increasing_id()) \
+        .withColumn("number", F.row_number().over(in_split)) \
+        .join(sizes.select("shard", "start", before.alias("before")), ["shard", "start"]) \
+        .select("shard", (F.col("before") + F.col("number")).alias("line_no"), "line")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

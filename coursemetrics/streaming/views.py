@@ -5,16 +5,15 @@ checkpoint folder, and writes an output table that readers query at any time. Af
 stop, starting the same job with the same checkpoint continues from the first
 unprocessed input without losing or double counting rows.
 
-Output tables that are updated in place are kept as numbered snapshots (see
-``coursemetrics.sources.snapshots``); each micro-batch writes the snapshot numbered after
-its batch id, so a batch replayed after a failure rewrites the same snapshot.
+Each micro-batch appends what it changed as a folder numbered after its batch id (see
+``coursemetrics.sources.snapshots``), so a batch replayed after a failure rewrites the same
+folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemetrics.functions.calendar import hour_start
@@ -39,47 +38,46 @@ def _start(frame: DataFrame, checkpoint: str, output_mode: str, trigger: dict |
 
 # --- course scores -----------------------------------------------------------------------
 
-def start_course_scores_stream(views: DataFrame, chapters: DataFrame, titles: DataFrame,
-                               output_path: str, checkpoint: str, trigger: dict | None = None,
+def start_course_scores_stream(views: DataFrame, chapters: DataFrame, output_path: str,
+                               checkpoint: str, trigger: dict | None = None,
                                tiers=DEFAULT_TIERS) -> StreamingQuery:
     """Keep course scores current while view rows arrive.
 
-    Streaming state: the distinct (user, chapter) pairs seen so far (``dropDuplicates``)
-    and each viewer's watched count per course (a streaming aggregation in update mode).
-    Each micro-batch appends the changed (user, course) counts to a progress table (its
-    readers take every pair's latest count) and rewrites the small score table from it. Late rows, repeats and batch boundaries cannot
-    change the final answer, which equals the batch course scores over all rows.
+    Streaming state: the distinct (user, chapter) pairs seen so far (``dropDuplicates``) and,
+    per viewer and course, the catalogue rows watched and when each was first met. That list
+    is as long as the course at most, and gives a viewer's points both with and without the
+    current micro-batch. Each batch appends only the change of score per course, so no batch
+    reads earlier ones. Late rows, repeats and batch boundaries cannot change the final answer,
+    which equals the batch course scores over all rows.
     """
-    catalogue = catalogue_multiplicity(chapters)
-    pairs = known_views(views).select("user_id", "chapter_id").dropDuplicates()
-    watched = pairs.join(catalogue, "chapter_id").groupBy("user_id", "course_id") \
-        .agg(F.sum("rows").alias("watched"))
     totals = count_course_chapters(chapters)
-    labels = titles.select("course_id", "title")
-    progress_path = f"{output_path.rstrip('/')}/progress"
-    scores_path = f"{output_path.rstrip('/')}/scores"
+    watched = known_views(views).select("user_id", "chapter_id").dropDuplicates() \
+        .join(catalogue_multiplicity(chapters), "chapter_id") \
+        .withColumn("batch_at", F.current_timestamp()).groupBy("user_id", "course_id") \
+        .agg(F.collect_list(F.struct("batch_at", "rows")).alias("met"))
+
+    def rows_of(met) -> Column:
+        return F.aggregate(met, F.lit(0).cast("long"), lambda total, m: total + m["rows"])
+
+    def points(count: str) -> Column:
+        return F.when(F.col(count) > 0, bucket_points(completion_ratio(F.col(count), F.col("total")), tiers)) \
+            .otherwise(0)
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        snapshots.append_batch(updates, progress_path, batch_id)
-        progress = snapshots.read_latest_per_key(spark, progress_path, ["user_id", "course_id"],
-                                                 "user_id bigint, course_id bigint, watched bigint")
-        with_points = progress.join(totals, "course_id") \
-            .withColumn("points", bucket_points(completion_ratio(F.col("watched"), F.col("total")), tiers))
-        scores = with_points.groupBy("course_id").agg(F.sum("points").cast("long").alias("score"))
-        labelled = scores.join(labels, "course_id") \
-            .select("title", "course_id", "score")
-        snapshots.write_snapshot(labelled, scores_path, batch_id + 1)
+        latest = F.array_max("met")["batch_at"]
+        moved = updates.select("course_id", rows_of(F.col("met")).alias("after"), rows_of(
+            F.filter("met", lambda m: m["batch_at"] < latest)).alias("before")).join(totals, "course_id")
+        snapshots.append_batch(moved.groupBy("course_id").agg(
+            F.sum(points("after") - points("before")).cast("long").alias("change")), output_path, batch_id)
 
     return _start(watched, checkpoint, "update", trigger, apply_batch)
 
 
-def read_course_scores(spark, output_path: str) -> DataFrame:
-    """The latest (title, course_id, score) table written by the score stream."""
-    scores = snapshots.read_snapshot(spark, f"{output_path.rstrip('/')}/scores")
-    if scores is None:
-        return spark.createDataFrame([], "title string, course_id bigint, score bigint")
-    return scores
+def read_course_scores(spark, output_path: str, titles: DataFrame) -> DataFrame:
+    """The current (title, course_id, score) table kept by the score stream."""
+    changes = snapshots.read_batches(spark, output_path, "course_id bigint, change bigint")
+    return changes.groupBy("course_id").agg(F.sum("change").alias("score")) \
+        .join(titles.select("course_id", "title"), "course_id").select("title", "course_id", "score")
 
 
 # --- redelivery removal ----------------------------------------------------------------
@@ -118,36 +116,39 @@ def read_deduplicated_views(spark, output_path: str, schema) -> DataFrame:
 
 # --- hourly chapter views ---------------------------------------------------------------
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("chapter_id", T.LongType()),
-    T.StructField("views", T.LongType()), T.StructField("viewers", T.LongType())])
 HOURLY_KEY = ["window_start", "chapter_id"]
 
 
 def start_hourly_chapter_views_stream(views: DataFrame, output_path: str, checkpoint: str,
-                                      trigger: dict | None = None) -> StreamingQuery:
+                                      trigger: dict | None = None) -> list[StreamingQuery]:
     """Count views and distinct viewers per chapter and UTC clock hour of viewing.
 
-    No row is dropped for lateness: a late row updates its (possibly old) window. The
-    state per window is its view count and its set of distinct users, bounded by one
-    hour of one chapter's audience. Each micro-batch appends the windows it changed to
-    the output, whose readers take every window's latest row.
+    Two queries run side by side, one counting views and one counting viewers after
+    ``dropDuplicates``, so no window holds its audience in one row of state. No row is dropped
+    for lateness: a late row updates its (possibly old) window. Each micro-batch appends the
+    windows it changed to the query's output, whose readers take every window's latest count.
     """
     keyed = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()) \
         .select(hour_start(F.col("viewed_at")).alias("window_start"), "chapter_id", "user_id")
-    counted = keyed.groupBy(*HOURLY_KEY).agg(
-        F.count(F.lit(1)).alias("views"), F.collect_set("user_id").alias("users"))
+    counted = {"views": keyed, "viewers": keyed.where(F.col("user_id").isNotNull()).dropDuplicates()}
 
-    def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        rows = updates.select(*HOURLY_KEY, "views", F.size("users").cast("long").alias("viewers"))
-        snapshots.append_batch(rows, output_path, batch_id)
+    def start(name: str, rows: DataFrame) -> StreamingQuery:
+        def apply_batch(updates: DataFrame, batch_id: int) -> None:
+            snapshots.append_batch(updates, f"{output_path.rstrip('/')}/{name}", batch_id)
+
+        return _start(rows.groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias(name)),
+                      f"{checkpoint.rstrip('/')}/{name}", "update", trigger, apply_batch)
 
-    return _start(counted, checkpoint, "update", trigger, apply_batch)
+    return [start(name, rows) for name, rows in counted.items()]
 
 
 def read_hourly_chapter_views(spark, output_path: str) -> DataFrame:
-    return snapshots.read_latest_per_key(spark, output_path, HOURLY_KEY, HOURLY_SCHEMA) \
-        .select(*HOURLY_KEY, "views", "viewers")
+    """The current (window_start, chapter_id, views, viewers) table kept by the two queries."""
+    views, viewers = (snapshots.read_latest_per_key(
+        spark, f"{output_path.rstrip('/')}/{name}", HOURLY_KEY,
+        f"window_start timestamp_ntz, chapter_id bigint, {name} bigint") for name in ("views", "viewers"))
+    return views.join(viewers, HOURLY_KEY, "left").select(
+        *HOURLY_KEY, "views", F.coalesce("viewers", F.lit(0).cast("long")).alias("viewers"))
 
 
 # --- windows closed by a watermark --------------------------------------------------------

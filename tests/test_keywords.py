@@ -9,7 +9,7 @@ import pytest
 from coursemetrics.functions.text import explode_tokens
 from coursemetrics.operators import keywords as kw
 from coursemetrics.operators import subtitles
-from coursemetrics.operators.sketches import frequent_items
+from coursemetrics.operators.sketches import top_frequent
 from coursemetrics.plans import keywords as plans
 
 LINE_SCHEMA = "line_id long, course_id long, chapter_id long, line_no int, line string"
@@ -104,18 +104,17 @@ def test_approx_top_keywords_error_bound(spark, mid_dir):
             assert word in listed
 
 
-def test_approx_top_keywords_with_tiny_capacity_keeps_guarantee(spark, small_dir):
-    # a capacity far below the vocabulary forces the Misra-Gries pruning path
-    lines = spark.read.parquet(f"{small_dir}/subtitle_lines.parquet")
-    tokens = explode_tokens(lines)
+def test_frequent_items_keep_their_bound_with_far_fewer_slots_than_words(spark, small_dir):
+    tokens = explode_tokens(spark.read.parquet(f"{small_dir}/subtitle_lines.parquet"))
     exact = Counter(r.word for r in tokens.collect())
-    total = sum(exact.values())
-    est = {r.item: r.est_n for r in frequent_items(tokens.repartition(4), "word", eps=0.02).collect()}
-    for word, n in exact.items():
-        if n > 0.02 * total:
-            assert word in est
-    for word, e in est.items():
-        assert exact[word] - 0.02 * total <= e <= exact[word]
+    slack = 0.02 * sum(exact.values())
+    found = top_frequent(tokens.repartition(4), "word", 10, 0.02, "word", "est_n").collect()
+    est = {r.word: r.est_n for r in found}
+    kth = exact.most_common(10)[-1][1]
+    assert len(est) == 10
+    assert all(exact[word] <= n <= exact[word] + slack for word, n in est.items())
+    assert all(word in est for word, n in exact.items() if n > kth + slack)
+    assert top_frequent(tokens.where("false"), "word", 10, 0.02, "word", "est_n").count() == 0
 
 
 def test_subtitle_cues_match_a_plain_parse(spark, small_dir):

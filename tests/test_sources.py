@@ -79,6 +79,21 @@ def test_export_shards_are_numbered_and_parsed(spark, tmp_path):
         assert rows[bad][2] is False
 
 
+def test_lines_of_a_shard_read_by_several_tasks_keep_their_numbers(spark, tmp_path):
+    write(str(tmp_path / "exports" / "views-000.csv"), "".join(f"{n},{n * n}\n" for n in range(1, 20001)))
+    write(str(tmp_path / "exports" / "views-001.csv"), "1,1\n2,4")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = readers.read_export_shards(spark, str(tmp_path / "exports" / "views-*.csv"))
+        assert spark.read.text(str(tmp_path / "exports")).rdd.getNumPartitions() > 5
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 20002
+    assert all(r.line == f"{r.line_no},{r.line_no ** 2}" for r in rows)
+
+
 def test_strict_export_ingest_fails(spark, tmp_path):
     write(str(tmp_path / "exports" / "views-000.csv"), "7,10\nbad\n")
     with pytest.raises((Py4JJavaError, PySparkException)):

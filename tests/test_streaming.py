@@ -45,14 +45,14 @@ def test_course_scores_stream_survives_a_restart(spark, tables, tmp_path):
     late = views.where(F.col("received_at") >= F.lit(dt.datetime(2025, 9, 1)))
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     split_into_files(early, "received_at", src, 3)
-    view_streams.start_course_scores_stream(stream_of(spark, src, views.schema), chapters, titles,
+    view_streams.start_course_scores_stream(stream_of(spark, src, views.schema), chapters,
                                             out, ckpt, ONCE).awaitTermination()
-    assert sorted_rows(view_streams.read_course_scores(spark, out)) == \
+    assert sorted_rows(view_streams.read_course_scores(spark, out, titles)) == \
         sorted_rows(eng.course_scores(early, chapters, titles))
     split_into_files(late, "received_at", src, 2)
-    view_streams.start_course_scores_stream(stream_of(spark, src, views.schema), chapters, titles,
+    view_streams.start_course_scores_stream(stream_of(spark, src, views.schema), chapters,
                                             out, ckpt, ONCE).awaitTermination()
-    assert sorted_rows(view_streams.read_course_scores(spark, out)) == \
+    assert sorted_rows(view_streams.read_course_scores(spark, out, titles)) == \
         sorted_rows(eng.course_scores(views, chapters, titles))
 
 
@@ -70,12 +70,15 @@ def test_dedup_stream_emits_each_event_once_with_first_arrival(spark, tables, tm
     assert sorted_rows(view_streams.read_deduplicated_views(spark, out, views.schema)) == sorted_rows(want)
 
 
-def test_hourly_stream_counts_late_rows_into_old_windows(spark, tables, tmp_path):
+def test_hourly_stream_counts_late_rows_into_old_windows_after_a_restart(spark, tables, tmp_path):
     views = tables[0]
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    split_into_files(views, "received_at", src, 3)
-    view_streams.start_hourly_chapter_views_stream(stream_of(spark, src, views.schema), out, ckpt,
-                                                   ONCE).awaitTermination()
+    middle = F.lit(dt.datetime(2025, 9, 1))
+    for part in (views.where(F.col("received_at") < middle), views.where(F.col("received_at") >= middle)):
+        split_into_files(part, "received_at", src, 2)
+        for query in view_streams.start_hourly_chapter_views_stream(
+                stream_of(spark, src, views.schema), out, ckpt, ONCE):
+            query.awaitTermination()
     got = view_streams.read_hourly_chapter_views(spark, out)
     want = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()) \
         .groupBy(F.window("viewed_at", "1 hour").start.alias("window_start"), "chapter_id") \
@@ -83,26 +86,41 @@ def test_hourly_stream_counts_late_rows_into_old_windows(spark, tables, tmp_path
     assert sorted_rows(got) == sorted_rows(want)
 
 
-def test_watermark_stream_drops_only_rows_behind_the_watermark(spark, tables, tmp_path):
-    views = tables[0]
+def test_watermark_stream_drops_only_rows_behind_the_watermark(spark, tmp_path):
+    # made-up views: the second file's late row is within the bound, the fourth's is behind it
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    split_into_files(views, "received_at", src, 3)
-    view_streams.start_windowed_views_with_watermark(stream_of(spark, src, views.schema), out, ckpt,
-                                                     trigger=ONCE).awaitTermination()
-    got = spark.read.parquet(out)
-    total = views.where(F.col("viewed_at").isNotNull() & F.col("chapter_id").isNotNull()).count()
-    counted = got.agg(F.sum("views")).first()[0] or 0
-    assert 0 < counted <= total
-    assert got.select("window_start", "chapter_id").distinct().count() == got.count()
-
-
-def test_keyword_stream_matches_batch_counts(spark, small_dir, tmp_path):
+    schema = "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz, received_at timestamp_ntz"
+    day = dt.datetime(2025, 3, 1)
+    for hours in ([1.5, 2.5], [1.6, 6.5], [9.5], [1.7, 12.5]):
+        rows = [(1, 7, day + dt.timedelta(hours=h), day) for h in hours]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    view_streams.start_windowed_views_with_watermark(
+        stream_of(spark, src, schema), out, ckpt, trigger=ONCE).awaitTermination()
+    got = {(r.hour, r.views) for r in spark.read.parquet(out)
+           .select(F.hour("window_start").alias("hour"), "views").collect()}
+    assert got == {(1, 2), (2, 1), (6, 1), (9, 1)}
+
+
+def test_keyword_stream_matches_batch_counts_after_a_restart(spark, small_dir, tmp_path):
     lines = spark.read.parquet(f"{small_dir}/subtitle_lines.parquet")
     stop = spark.read.parquet(f"{small_dir}/stop_words.parquet")
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    split_into_files(lines, "line_id", src, 3)
-    text_streams.start_keyword_counts_stream(stream_of(spark, src, lines.schema), stop, out, ckpt,
-                                             ONCE).awaitTermination()
+    for part in (lines.where("line_id % 2 = 0"), lines.where("line_id % 2 = 1")):
+        split_into_files(part, "line_id", src, 2)
+        text_streams.start_keyword_counts_stream(stream_of(spark, src, lines.schema), stop, out, ckpt,
+                                                 ONCE).awaitTermination()
     got = text_streams.read_keyword_counts(spark, out)
     want = kw.word_counts(kw.remove_stopwords(explode_tokens(lines), stop))
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_exam_stream_keeps_exact_means_after_a_restart(spark, tmp_path):
+    # made-up exam rows; the second run adds to a group of the first
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "subject string, year string, score string"
+    for rows in ([("Math", "2020", "70"), ("Art", "2020", "abc")], [("Math", "2020", "81"), ("Art", "2021", "60")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        text_streams.start_subject_year_averages_stream(stream_of(spark, src, schema), out, ckpt,
+                                                        ONCE).awaitTermination()
+    assert sorted_rows(text_streams.read_subject_year_averages(spark, out)) == [
+        ("Art", "2020", None), ("Art", "2021", 60.0), ("Math", "2020", 75.5)]
