@@ -5,9 +5,9 @@ with the earliest receipt time seen in the log (NULL when only exports carry it)
 flag telling whether an export line carried it. Merging is an aggregation keyed by the
 triple, so applying the same batch twice leaves the table unchanged.
 
-``upsert_events`` keeps the merged table on storage as numbered snapshots: a batch is
-merged with the latest snapshot and written as the next one, and readers always take the
-newest complete snapshot, so a failed write never leaves a half-merged table behind.
+``upsert_events`` keeps the merged table on storage with one folder per batch. Readers merge
+the folders by the same aggregation, so a batch never rewrites earlier files, whatever dates it
+touches, and a write that stops half-way is mended by running its batch again.
 """
 
 from __future__ import annotations
@@ -41,24 +41,21 @@ def merge_events(events: DataFrame) -> DataFrame:
         F.max(F.col("from_export").cast("int")).cast("boolean").alias("in_export"))
 
 
-def _as_events(merged: DataFrame) -> DataFrame:
-    return merged.select(*EVENT_KEY, F.col("first_received_at").alias("received_at"),
-                         F.col("in_export").alias("from_export"))
-
-
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete snapshot of the merged table, or None when there is none."""
-    return snapshots.read_snapshot(spark, table_path)
+def upsert_events(table_path: str, batch_events: DataFrame, batch: int) -> None:
+    """Merge a batch of events (log or export rows) into the table.
 
+    Rows whose triple is already present update its receipt time and export flag; new triples
+    are added. Running a batch again, under its own number or another, changes no result. Files
+    cover ranges of viewing time, so a reader of a few days skips the others.
+    """
+    merged = merge_events(batch_events).repartitionByRange("viewed_at", "user_id", "chapter_id")
+    snapshots.append_batch(merged, table_path, batch)
 
-def upsert_events(spark: SparkSession, table_path: str, batch_events: DataFrame) -> int:
-    """Merge a batch of events (log or export rows) into the table; returns the snapshot number.
 
-    Rows of the batch whose triple is already present update its receipt time and export
-    flag; new triples are added. Re-running a batch yields a table with the same rows.
-    """
-    number = (snapshots.latest_snapshot(spark, table_path) or 0) + 1
-    current = snapshots.read_snapshot(spark, table_path, before=number)
-    events = batch_events if current is None else _as_events(current).unionByName(batch_events)
-    snapshots.write_snapshot(merge_events(events), table_path, number)
-    return number
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """The merged table over all batches so far."""
+    rows = snapshots.read_batches(
+        spark, table_path, "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz, "
+                           "first_received_at timestamp_ntz, in_export boolean")
+    return merge_events(rows.select(*EVENT_KEY, F.col("first_received_at").alias("received_at"),
+                                    F.col("in_export").alias("from_export")))

@@ -109,10 +109,12 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def views_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct (user, chapter, viewed_at) event from the log and the exports."""
-    log = merge.view_events_from_log(_views(spark, tables_dir))
-    exports = merge.view_events_from_exports(view_export_parsed(spark, tables_dir))
-    return merge.merge_events(log.unionByName(exports))
+    """Upsert the view log, then the exports, into a merged table under the shared checkpoint
+    folder: one row per distinct (user, chapter, viewed_at) event."""
+    folder = scratch_dir(spark, "views-merged")
+    merge.upsert_events(folder, merge.view_events_from_log(_views(spark, tables_dir)), 0)
+    merge.upsert_events(folder, merge.view_events_from_exports(view_export_parsed(spark, tables_dir)), 1)
+    return merge.read_merged(spark, folder)
 
 
 def chapter_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

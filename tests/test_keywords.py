@@ -172,3 +172,17 @@ def test_keyword_plan_uses_one_top_k_pass(spark, small_dir):
     plan = plans.top_keywords(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_search_index_finds_a_word_and_its_first_moment(spark, tmp_path):
+    # made-up subtitle file: a word before any time line, then in two cues; "the" is a stop word
+    text = ["Graphs", "00:00:01,500 --> 00:00:04,000", "the graphs and graphs", "",
+            "00:01:00,000 --> 00:01:02,000", "trees, graphs"]
+    lines = spark.createDataFrame([(i, 1, 10, i, line) for i, line in enumerate(text)],
+                                  "line_id long, course_id long, chapter_id long, line_no int, line string")
+    path = str(tmp_path / "index")
+    subtitles.write_search_index(
+        subtitles.search_index(lines, spark.createDataFrame([("the",)], "word string")), path)
+    assert [tuple(r) for r in subtitles.look_up(spark, path, "graphs").collect()] == [("graphs", 1, 10, 4, 1500)]
+    assert subtitles.look_up(spark, path, "trees").first()["first_ms"] == 60000
+    assert subtitles.look_up(spark, path, "the").count() == 0

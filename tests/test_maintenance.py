@@ -59,10 +59,13 @@ def test_merging_the_same_batch_twice_changes_nothing(spark, small_dir, tmp_path
     views = spark.read.parquet(f"{small_dir}/chapter_views.parquet")
     exports = readers.parse_export_lines(spark.read.parquet(f"{small_dir}/view_export_lines.parquet"))
     path = str(tmp_path / "merged")
-    merge.upsert_events(spark, path, merge.view_events_from_log(views))
-    merge.upsert_events(spark, path, merge.view_events_from_exports(exports))
+    merge.upsert_events(path, merge.view_events_from_log(views), 0)
+    log_files = {f: f.stat().st_mtime_ns for f in (tmp_path / "merged").rglob("*.parquet")}
+    merge.upsert_events(path, merge.view_events_from_exports(exports), 1)
+    assert all(f.stat().st_mtime_ns == written for f, written in log_files.items())
     once = rows_of(merge.read_merged(spark, path), merge.EVENT_KEY + ["first_received_at", "in_export"])
-    merge.upsert_events(spark, path, merge.view_events_from_exports(exports))
+    merge.upsert_events(path, merge.view_events_from_exports(exports), 1)
+    merge.upsert_events(path, merge.view_events_from_log(views), 2)
     twice = rows_of(merge.read_merged(spark, path), merge.EVENT_KEY + ["first_received_at", "in_export"])
     assert once == twice
     whole = merge.merge_events(merge.view_events_from_log(views)
@@ -70,14 +73,12 @@ def test_merging_the_same_batch_twice_changes_nothing(spark, small_dir, tmp_path
     assert once == rows_of(whole, merge.EVENT_KEY + ["first_received_at", "in_export"])
 
 
-def test_snapshot_upsert_treats_null_keys_as_equal(spark, tmp_path):
+def test_latest_rows_treat_null_keys_as_equal(spark, tmp_path):
     path = str(tmp_path / "t")
-    first = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v long")
-    snapshots.upsert_snapshot(spark, path, first, ["k"], 1)
-    second = spark.createDataFrame([(None, 5)], "k string, v long")
-    table = snapshots.upsert_snapshot(spark, path, second, ["k"], 2)
+    snapshots.append_batch(spark.createDataFrame([(None, 1), ("a", 2)], "k string, v long"), path, 0)
+    snapshots.append_batch(spark.createDataFrame([(None, 5)], "k string, v long"), path, 1)
+    table = snapshots.read_latest_per_key(spark, path, ["k"], "k string, v long")
     assert sorted((tuple(r) for r in table.collect()), key=safe_key) == [("a", 2), (None, 5)]
-    assert snapshots.snapshot_numbers(spark, path) == [1, 2]
 
 
 def test_archive_rerun_replaces_only_its_dates(spark, small_dir, tmp_path):
