@@ -46,9 +46,9 @@ def upsert_events(table_path: str, batch_events: DataFrame, batch: int) -> None:
 
     Rows whose triple is already present update its receipt time and export flag; new triples
     are added. Running a batch again, under its own number or another, changes no result. Files
-    cover ranges of viewing time, so a reader of a few days skips the others.
+    are sorted by viewing time, so a reader of a few days skips most of their row groups.
     """
-    merged = merge_events(batch_events).repartitionByRange("viewed_at", "user_id", "chapter_id")
+    merged = merge_events(batch_events).sortWithinPartitions("viewed_at")
     snapshots.append_batch(merged, table_path, batch)
 
 
