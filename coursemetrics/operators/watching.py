@@ -24,8 +24,8 @@ def course_view_alerts(views: DataFrame, chapters: DataFrame, days: int = 28,
         .join(course_memberships(chapters), "chapter_id")
     seen = met.groupBy("course_id", "view_date").agg(F.count_distinct("user_id").alias("viewers"))
     spans = met.groupBy("course_id").agg(F.min("view_date").alias("first"), F.max("view_date").alias("last"))
-    end = spans.agg(F.max("last").alias("end"))
-    every_day = spans.join(F.broadcast(end)).select(
+    # One row per course, so a single task can find the last day of all.
+    every_day = spans.withColumn("end", F.max("last").over(Window.partitionBy(F.lit(0)))).select(
         "course_id", F.explode(F.sequence("first", "end")).alias("view_date"), F.lit(0).alias("viewers"))
     daily = seen.unionByName(every_day).groupBy("course_id", "view_date").agg(F.sum("viewers").alias("viewers"))
     in_course = Window.partitionBy("course_id").orderBy("view_date")
