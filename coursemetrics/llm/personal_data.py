@@ -1,11 +1,12 @@
 """Personal data in texts: fixed formats, and identifiers learned from their contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by format. They seed a
-search for identifiers that the formats miss, such as card numbers run together or mistyped:
-a lexical pattern is an identifier's shape, alone or with the word before or after it.
-Patterns and identifiers form a graph; a pattern is scored by the share of its identifiers that
-are personal data, an identifier by its best pattern, in turns. Identifiers met through a
-pattern of high confidence are added to the findings.
+search for identifiers that the formats miss, such as phone numbers without a dialling code,
+spelled-out addresses and mistyped card numbers: a lexical pattern is the words around an
+identifier, its shape, or both. Patterns and identifiers form a graph; for each kind, a pattern
+is scored by the share of personal data among its identifiers that could be of that kind, an
+identifier by its best pattern, in turns. Identifiers met through a pattern of high confidence
+are added to the findings.
 """
 
 from __future__ import annotations
@@ -26,8 +27,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-# A word with a digit, taken together with a dialling and area code before it.
-_IDENTIFIER = re.compile(r"(?<!\S)(?:\+[0-9]{1,3} ?\([0-9]{1,5}\) ?)?[^\s0-9]*[0-9]\S*")
+# Groups of digits with or without dialling and area code, or else a word with a digit, taken
+# together with the codes before it.
+_IDENTIFIER = re.compile(
+    r"(?<!\S)[\"'<\[]*+("
+    r"(?:\+?[0-9]{1,3}[ -]?)?(?:\([0-9]{1,5}\)[ -]?)?[0-9]{1,8}(?:[ -][0-9]{1,8}){1,8}(?=[.,;:!?\"')>\]]*(?:\s|$))"
+    r"|(?:(?:\+?[0-9]{1,3} ?)?\([0-9]{1,5}\) ?)?[^\s0-9]*[0-9]\S*)")
+# The @ of an address, also spelled out, and the names on both sides.
+_AT = re.compile(r"@| ?[(\[{<] ?at ?[)\]}>] ?| at (?=[\w-]+ dot )", re.IGNORECASE)
+_USER = re.compile(r"[\w.%+-]+$")
+_HOST = re.compile(r"[\w-]+(?:(?:\.| ?[(\[{<] ?dot ?[)\]}>] ?| dot )[\w-]+)*", re.IGNORECASE)
+_GROUPS = re.compile(r"[0-9A-Fa-f]{0,4}(?:[^\w\s]{1,3}[0-9A-Fa-f]{0,4}){3,8}")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2(?:19|20)[0-9]{2}")
 _NOT_DIGITS = str.maketrans("", "", " ().+-")
 
 
@@ -70,63 +81,95 @@ def shape(token: str) -> str:
     return re.sub(r"([^9a])\1+", r"\1", marks) if len(marks) <= 64 else f"long{len(marks)}"
 
 
-def identifiers(text: str, found: list[tuple[int, int, int]]) -> list[tuple]:
-    """Tokens with at least five digits: (start, end, token, kind or None, patterns).
-
-    A token inside a finding has its kind; one that a finding only touches is left out.
-    """
-    if not _DIGIT.search(text):
-        return []
-    out, upcoming = [], 0
-    for m in _IDENTIFIER.finditer(text):
-        start, end = m.span()
-        token = m[0].rstrip(".,;:!?\"')")
-        end = start + len(token)
-        if sum(map(str.isdigit, token)) < 5:
-            continue
-        while upcoming < len(found) and found[upcoming][2] <= start:
-            upcoming += 1
-        touching = [f for f in found[upcoming:upcoming + 4] if f[0] < end and f[2] > start]
-        if touching and not (touching[0][0] <= start and touching[0][2] >= end):
-            continue
-        context = [_plain(w) for w in (text[max(0, start - 40):start].split()[-1:] or ["^"])
-                   + (text[end:end + 40].split()[:1] or ["$"])]
-        own = shape(token)
-        out.append((start, end, token, touching[0][1] if touching else None,
-                    [f"{context[0]} {own} _", f"_ {own} {context[1]}", f"_ {own} _"]))
+def possible_kinds(token: str) -> list[int]:
+    """Kinds that a token without an @ could be of, by a coarse look at its digits."""
+    digits = len(_DIGIT.findall(token))
+    numeric = 2 * sum(map(str.isalpha, token)) < digits and not _DATE.fullmatch(token)
+    return [kind for kind, fits in ((1, digits >= 4 and _GROUPS.fullmatch(token)), (2, numeric and digits >= 12),
+                                    (3, numeric and 7 <= digits <= 15)) if fits]
+
+
+def _addresses(text: str):
+    """Everything like an e-mail address, whatever its form."""
+    free = 0
+    for at in _AT.finditer(text):
+        user = _USER.search(text[max(free, at.start() - 64):at.start()])
+        host = _HOST.match(text, at.end())
+        if user and host:
+            yield at.start() - len(user[0]), host.end()
+            free = host.end()
+
+
+def _apart(spans: list[tuple], taken: list[tuple]) -> list[tuple]:
+    """The spans that touch none of the taken ones; both in order."""
+    out, ends, at = [], 0, 0
+    for span in spans:
+        while at < len(taken) and taken[at][0] < span[1]:
+            ends = max(ends, taken[at][-1])
+            at += 1
+        if ends <= span[0]:
+            out.append(span)
     return out
 
 
+def identifiers(text: str, found: list[tuple[int, int, int]]) -> list[tuple]:
+    """Findings, and what else could be personal data: (start, end, token, kind or None,
+    possible kinds, patterns). What a finding touches is left out."""
+    addresses = _apart([(start, end) for start, end in _addresses(text)], found)
+    numbers = []
+    for m in _IDENTIFIER.finditer(text) if _DIGIT.search(text) else ():
+        token = m[1].rstrip(".,;:!?\"')>]")
+        if kinds := possible_kinds(token):
+            numbers.append((m.start(1), m.start(1) + len(token), None, kinds))
+    spans = [(start, end, kind, sorted({kind, *possible_kinds(text[start:end])} if kind else {0}))
+             for start, kind, end in found]
+    spans += [(*a, None, [0]) for a in addresses]
+    spans += _apart(_apart(numbers, found), addresses)
+    return [(start, end, text[start:end], kind, kinds, _patterns(text, start, end)) for start, end, kind, kinds in spans]
+
+
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    before = ["^", "^", *map(_plain, text[max(0, start - 40):start].split()[-2:])]
+    after = _plain((text[end:end + 40].split() or ["$"])[0])
+    own = shape(text[start:end])
+    return [f"{before[-1]} _", f"{before[-2]} {before[-1]} _", f"_ {after}", f"{before[-1]} _ {after}",
+            f"{before[-1]} {own} _", f"_ {own} {after}", f"_ {own} _"]
+
+
 def _plain(word: str) -> str:
-    return shape(word) if _DIGIT.search(word) else word.lower()
+    return shape(word) if _DIGIT.search(word) else word.lower().strip(".,;:!?\"'()[]<>") or word[:1]
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
 _SEEN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("token", pa.string()),
-                   ("kind", pa.int32()), ("patterns", pa.list_(pa.string()))])
+                   ("kind", pa.int32()), ("kinds", pa.list_(pa.int32())), ("patterns", pa.list_(pa.string()))])
 _SPAN_DDL = "struct<start:int,kind:int,end:int>"
 _TOLD = (f"found array<{_SPAN_DDL}>, "
-         "seen array<struct<start:int,end:int,token:string,kind:int,patterns:array<string>>>")
+         "seen array<struct<start:int,end:int,token:string,kind:int,kinds:array<int>,"
+         "patterns:array<string>>>")
 
 
 def known_identifiers(seen: DataFrame, confidence: float, support: int, turns: int) -> DataFrame:
     """``token, kind, score`` of the identifiers to trust, by scoring the graph in turns.
 
-    ``seen`` has a ``token``, its ``kind`` where a format gave one, and its ``patterns``.
+    ``seen`` has a ``token``, its ``kind`` where a format gave one, the ``kinds`` that it could
+    be of, and its ``patterns``.
     """
-    edges = stored(seen.select("token", "kind", F.explode("patterns").alias("pattern")).distinct(), "contexts")
-    links = edges.select("pattern", "token").distinct()
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= support)
-    seeds = (edges.where("kind is not null").groupBy("token")
-             .agg(F.min("kind").alias("kind"), F.lit(1.0).alias("score")))
+    edges = stored(seen.select("token", F.col("kind").alias("given"), "patterns", F.explode("kinds").alias("kind"))
+                   .select("token", "given", "kind", F.explode("patterns").alias("pattern")).distinct(), "contexts")
+    links = edges.select("pattern", "kind", "token").distinct()
+    sizes = links.groupBy("pattern", "kind").agg(F.count("*").alias("size")).where(F.col("size") >= support)
+    seeds = (edges.where("given is not null").groupBy("token")
+             .agg(F.min("given").alias("kind"), F.lit(1.0).alias("score")))
     known = seeds
     for _ in range(turns):
-        trusted = (links.join(known, "token").groupBy("pattern", "kind").agg(F.sum("score").alias("held"))
-                   .join(sizes, "pattern")
+        trusted = (links.join(known, ["token", "kind"]).groupBy("pattern", "kind").agg(F.sum("score").alias("held"))
+                   .join(sizes, ["pattern", "kind"])
                    .select("pattern", "kind", (F.col("held") / F.col("size")).alias("trust"))
-                   .where((F.col("trust") >= confidence)))
-        learned = (links.join(trusted, "pattern").groupBy("token")
-                   .agg(F.max_by("kind", "trust").alias("kind"), F.max("trust").alias("score"))
+                   .where(F.col("trust") >= confidence))
+        learned = (links.join(trusted, ["pattern", "kind"]).groupBy("token", "kind").agg(F.max("trust").alias("score"))
+                   .groupBy("token").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"),
+                                         F.max("score").alias("score"))
                    .join(seeds, "token", "left_anti"))
         known = stored(seeds.unionByName(learned), "identifiers")
     return known
@@ -138,8 +181,8 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.8, support: int =
 
     ``found`` holds the spans of the fixed formats and ``learned`` the added ones, as structs
     of start, kind (its place in ``KINDS``) and end, in code points, end exclusive, in order.
-    A pattern counts from ``support`` different identifiers on and is trusted when at least
-    the share ``confidence`` of them is personal data. NULL and empty texts have no spans;
+    A pattern counts for a kind from ``support`` different identifiers on that could be of it,
+    and is trusted when at least the share ``confidence`` of them is personal data of that kind. NULL and empty texts have no spans;
     repeated rows have the same ones; ``text_hash`` tells apart repeated ids. An empty table
     gives an empty result; other columns are ignored.
     """

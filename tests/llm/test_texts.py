@@ -131,14 +131,18 @@ def test_formats_match_plain_patterns():
             assert formatted(text) == plain_formats(text), text
 
 
+def luhn_number(rng, valid=True):
+    body = [rng.randrange(10) for _ in range(15)]
+    check = -sum(d if i % 2 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(body))) % 10
+    return "".join(map(str, body + [check if valid else (check + 1) % 10]))
+
+
 def test_identifiers_learned_from_contexts(spark):
     """Made-up card numbers: valid ones after 'card' teach that mistyped ones there count too."""
     rng = random.Random(3)
 
     def number(valid):
-        body = [rng.randrange(10) for _ in range(15)]
-        check = -sum(d if i % 2 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(body))) % 10
-        return "".join(map(str, body + [check if valid else (check + 1) % 10]))
+        return luhn_number(rng, valid)
 
     rows = odd_documents() + [(2000 + i, f"paid by card {number(i % 20 != 0)} and thanked", None, None, 1) for i in range(200)]
     rows += [(3000 + i, f"parcel code {number(i % 10 == 0)} was sent", None, None, 1) for i in range(100)]
@@ -155,6 +159,30 @@ def test_identifiers_learned_from_contexts(spark):
     assert find_personal_data(table.limit(0)).count() == 0
 
 
+def test_new_forms_of_identifiers_are_learned_from_the_words_around_them(spark):
+    """All names and numbers are made up for the test."""
+    rng = random.Random(4)
+    forms = {
+        "please call {} today": (lambda i: f"+1 (415) 555-{i:04}", ["(415) 555-0123", "415 555 0124", "415.555.0125"]),
+        "write to {} soon": (lambda i: f"user{'abcdefghij'[i % 10]}{i}@example.org",
+                             ["jo (at) example (dot) org", "jo at example dot org", "jo@localhost"]),
+        "login from {} failed": (lambda i: f"10.{i % 7}.{i % 9}.{i}", ["10.1.2.300", "fe80::1ff:fe23:4567:890a"]),
+        "charged card {} twice": (lambda i: "4111 1111 1111 1111" if i == 0 else luhn_number(rng),
+                                  ["4111 1111 1111 1112", "4111-1111-1111-1113"])}
+    rows, expected = [], {}
+    for sentence, (known, new) in forms.items():
+        rows += [(len(rows) + i, sentence.format(known(i)), None, None, 1) for i in range(60)]
+        for token in new:
+            expected[len(rows)] = token
+            rows.append((len(rows), sentence.format(token), None, None, 1))
+    expected[len(rows)] = "+1 (884) 555-3918"
+    rows.append((len(rows), "please call +1 (884) 555-3918 63.51.224.77 today", None, None, 1))
+    rows += [(len(rows) + i, f"order number {5550000000 + 37 * i} shipped", None, None, 1) for i in range(30)]
+    got = find_personal_data(documents(spark, rows)).collect()
+    found = {r.doc_id: [rows[r.doc_id][1][s.start:s.end] for s in r.learned] for r in got if r.learned}
+    assert found == {i: [token] for i, token in expected.items()}
+
+
 def test_mixture_meets_its_limit_and_budget(spark):
     rng, words = random.Random(5), vocabulary(200)
     sizes = {"big": 900, "mid": 300, "small": 60, None: 30}
