@@ -65,9 +65,22 @@ def probes_for(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float)
     return int(np.quantile(needed, recall, method="higher")) + 1
 
 
+def lists_to_probe(rows: np.ndarray, centroids: np.ndarray, probes: int, held: np.ndarray,
+                   k: int) -> list[np.ndarray]:
+    """For each row the ``probes`` nearest lists, and further ones until they hold k other ids.
+
+    ``held`` is the number of ids in each list.
+    """
+    near = list(_nearest(rows, centroids, probes))
+    for i in np.flatnonzero([held[lists].sum() <= k for lists in near]):
+        order = _nearest(rows[i:i + 1], centroids, len(centroids))[0]
+        near[i] = order[:np.searchsorted(held[order].cumsum(), k + 1) + 1]
+    return near
+
+
 def scan(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int,
          rotation: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its k nearest rows but those of its own id: (query, rows, distances)."""
+    """For each query the nearest rows of k ids other than its own: (query, rows, distances)."""
     turned, asked = rows @ rotation, queries @ rotation
     width = rows.shape[1]
     for q in range(len(queries)):
@@ -83,7 +96,8 @@ def scan(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray
                     alive, partial = alive[likely], partial[likely]
             exact = np.sqrt(((rows[alive] - queries[q]) ** 2).sum(axis=1))
             at, distance = np.concatenate([best[0], alive]), np.concatenate([best[1], exact])
-            order = np.lexsort((ids[at], distance))[:k]
+            order = np.lexsort((ids[at], distance))
+            order = order[np.sort(np.unique(ids[at[order]], return_index=True)[1])[:k]]
             best = at[order], distance[order]
             if len(order) == k:
                 reach = distance[order[-1]] ** 2
@@ -100,6 +114,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     number of lists to probe for the share ``recall`` of the true neighbours, are fitted on
     about ``sample_rows`` of them. Vectors that are not usable, have no id or another number
     of dimensions than most take no part; repeats of an id count once, at their least distance.
+    A query has fewer than k neighbours only if the table has fewer other ids.
     An empty table gives an empty result.
     """
     spark = vectors.sparkSession
@@ -119,16 +134,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     probes = probes_for(sample, centroids, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(3).standard_normal((most["width"],) * 2))[0]
 
-    def nearest_lists(n: int):
+    def listed(choose):
         @F.arrow_udf("array<int>")
         def told(vs: pa.Array) -> pa.Array:
             flat = vs.flatten().to_numpy(zero_copy_only=False).reshape(len(vs), -1)
-            return pa.array(list(_nearest(flat, centroids, n).astype(np.int32)) if len(vs) else [],
-                            pa.list_(pa.int32()))
-        return told
-
-    dealt = rows.withColumn("list", F.element_at(nearest_lists(1)("v"), 1))
-    asked = rows.where("asks").select("id", "v", F.explode(nearest_lists(probes)("v")).alias("list"))
+            return pa.array([x.astype(np.int32) for x in choose(flat)] if len(vs) else [], pa.list_(pa.int32()))
+        return told("v")
+
+    dealt = rows.withColumn("list", F.element_at(listed(lambda v: _nearest(v, centroids, 1)), 1))
+    # An id with vectors in several lists counts in one of them only.
+    held_ids = np.zeros(len(centroids), np.int64)
+    for r in dealt.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held_ids[r["list"]] = r["count"]
+    asked = rows.where("asks").select(
+        "id", "v", F.explode(listed(lambda v: lists_to_probe(v, centroids, probes, held_ids, k))).alias("list"))
     parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
     groups = F.ceil(F.col("n_asked") / PART_QUERIES).cast("int")
     sizes = (dealt.groupBy("list").agg(F.count("*").alias("n"))

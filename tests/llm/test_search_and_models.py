@@ -49,6 +49,18 @@ def test_neighbours_against_brute_force(spark):
     assert hits / (10 * len(found)) >= 0.95
 
 
+def test_outliers_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((20, 16)) * 20
+    rows = [(i, centres[i % 20] + rng.standard_normal(16) * 0.1) for i in range(1200)]
+    rows += [(2000 + i, rng.standard_normal(16) * 300) for i in range(60)]
+    rows += [(3000, rows[0][1] + 0.001 * i) for i in range(15)]
+    table = spark.createDataFrame([(i, v.tolist(), 0, "", 0) for i, v in rows], VECTORS)
+    got = nearest_neighbours(table, F.col("vec_id").isin(0, *range(2000, 2060)), lists=100)
+    assert {r.query_id: r["count"] for r in got.groupBy("query_id").count().collect()} == dict.fromkeys(
+        [0, *range(2000, 2060)], 10)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame(vectors(), VECTORS)
     few = table.where("vec_id in (0, 20, 21)")
