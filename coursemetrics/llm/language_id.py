@@ -2,8 +2,8 @@
 
 A text becomes a TF-IDF vector of hashed byte trigrams, scaled to length one. Each language
 has several centroids, clustered from its labelled texts, and a text gets the language of the
-centroid with the highest cosine. Texts that lie far from every centroid, measured against
-training texts of like length, are marked as rejected.
+centroid with the highest cosine. Texts that lie farther from every centroid than held-out texts
+of that language and of like length are marked as rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from coursemetrics.llm.stored import stored
 BINS = 1 << 13
 UNKNOWN = "und"
 _LENGTH_CLASSES = 40
+#: Texts of each half of a language's sample that the cut-offs are measured on.
+_HELD_OUT = 300
 #: Lower-cased ASCII letters and all bytes of other characters stay; the rest becomes a space.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -90,25 +92,45 @@ class LanguageModel:
         return names, scores, rejected
 
 
-def _least_cosines(cosines: np.ndarray, sizes: np.ndarray, tolerance: float) -> np.ndarray:
-    """Per length class the lowest cosine seen times ``tolerance``; a class of under 20 texts
-    takes the value of the next shorter one, and the shortest such classes reject nothing."""
-    least, last = np.zeros(_LENGTH_CLASSES), 0.0
+def _held_out_cosines(texts: list[str], vectors: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines and length classes of texts, and of ever shorter beginnings of them, to centroids
+    of the other half of the texts."""
+    cosines, sizes = [np.zeros(0)], [np.zeros(0, int)]
+    for half in (0, 1) if len(texts) > 1 else ():
+        centroids = cluster(vectors[1 - half::2], k)
+        held = texts[half::2][:_HELD_OUT]
+        while held:
+            counts = trigram_counts(held)
+            cosines.append((unit_vectors(counts, idf) @ centroids.T).max(axis=1))
+            sizes.append(length_class(counts))
+            held = [t[:len(t) * 7 // 10] for t in held if len(t) > 4]
+    return np.concatenate(cosines), np.concatenate(sizes)
+
+
+def _least_cosines(cosines: np.ndarray, sizes: np.ndarray, quantile: float) -> np.ndarray:
+    """Per length class a cosine as far below the low ``quantile`` as that is below the median.
+
+    A class of under 20 texts is joined by the next shorter ones; where all of those are too few,
+    nothing is rejected.
+    """
+    least = np.zeros(_LENGTH_CLASSES)
     for size in range(_LENGTH_CLASSES):
-        if (here := cosines[sizes == size]).size >= 20:
-            last = tolerance * here.min()
-        least[size] = last
+        shortest = next((s for s in range(size, -1, -1) if ((sizes >= s) & (sizes <= size)).sum() >= 20), None)
+        if shortest is not None:
+            low, middle = np.quantile(cosines[(sizes >= shortest) & (sizes <= size)], [quantile, 0.5])
+            least[size] = max(0.0, 2 * low - middle)
     return least
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        centroids_per_language: int = 4, texts_per_language: int = 2000,
-                       tolerance: float = 0.25) -> LanguageModel:
+                       quantile: float = 0.05) -> LanguageModel:
     """Learn from the rows with a text and a language.
 
     About ``texts_per_language`` texts of each language, chosen by a hash of their content,
-    are used in full; the model holds one entry per language and centroid. Without any usable
-    row the model knows no language.
+    are used in full; the model holds one entry per language and centroid. The cosines below which
+    a text is rejected follow from the low ``quantile`` of held-out texts; a language with a single
+    text rejects nothing. Without any usable row the model knows no language.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -132,10 +154,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     idf = np.log((1 + sample.count()) / (1 + frequency)).astype(np.float32) + 1
 
     def centroids_of(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = trigram_counts(texts["text"].tolist())
-        vectors = unit_vectors(counts, idf)
+        rows = texts["text"].tolist()
+        vectors = unit_vectors(trigram_counts(rows), idf)
         found = cluster(vectors, centroids_per_language)
-        least = _least_cosines((vectors @ found.T).max(axis=1), length_class(counts), tolerance)
+        least = _least_cosines(*_held_out_cosines(rows, vectors, idf, centroids_per_language), quantile)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(found),
                              "least": [least] * len(found)})
 

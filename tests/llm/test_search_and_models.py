@@ -87,6 +87,24 @@ def test_languages_of_held_out_texts(spark):
     assert all(g.rejected for g in got)
 
 
+def test_an_unlearned_language_in_the_same_letters_is_rejected(spark):
+    """The languages are made up; the unlearned one shares a third of its words with a learned one."""
+    rng = random.Random(8)
+
+    def words(letters, n=300):
+        return ["".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(n)]
+
+    learned = {"aa": words("abcdefg"), "bb": words("efghijk")}
+    other = learned["aa"][:100] + words("abcdefghijk", 200)
+    rows = [(i, prose(rng, learned[lang], rng.randint(8, 120)), lang, "s", 1)
+            for i in range(400) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(400, "zq xv " * 40, "aa", "s", 1)] + [(500 + i, prose(rng, learned["aa"], 60), "few", "s", 1) for i in (0, 1)]
+    model = fit_language_model(documents(spark, [r for r in rows if r[0] % 3 != 2]))
+    assert not any(model.predict([r[1] for r in rows if r[0] % 3 == 2 and r[0] < 400])[2])
+    rejected = model.predict([prose(rng, other, rng.randint(40, 120)) for _ in range(60)])[2]
+    assert sum(rejected) >= 57
+
+
 def test_language_model_without_labels(spark):
     model = fit_language_model(documents(spark, odd_documents()).where("lang = 'none'"))
     assert predicted_language(model, F.lit("words")) is not None
