@@ -50,16 +50,18 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
 
 
 def probes_for(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
-    """How many lists hold the share ``recall`` of the k nearest of 200 sampled rows.
+    """How many lists hold the share ``recall`` of the k nearest of 200 rows, drawn at random.
 
     Neighbours within a sample lie farther away than in the whole table, so the number errs on
     the high side.
     """
-    own, asked = _nearest(sample, centroids, 1)[:, 0], sample[:200]
+    own = _nearest(sample, centroids, 1)[:, 0]
+    chosen = np.random.default_rng(11).permutation(len(sample))[:200]
+    asked = sample[chosen]
     gaps = (centroids ** 2).sum(axis=1) - 2 * asked @ centroids.T
     places = np.argsort(np.argsort(gaps, axis=1), axis=1)
     distances = (sample ** 2).sum(axis=1) - 2 * asked @ sample.T
-    distances[np.arange(len(asked)), np.arange(len(asked))] = np.inf
+    distances[np.arange(len(asked)), chosen] = np.inf
     near = np.argsort(distances, axis=1)[:, :k]
     needed = np.take_along_axis(places, own[near], axis=1)
     return int(np.quantile(needed, recall, method="higher")) + 1

@@ -61,6 +61,20 @@ def test_outliers_have_all_their_neighbours(spark):
         [0, *range(2000, 2060)], 10)
 
 
+def test_recall_on_a_table_sorted_by_cluster(spark):
+    rng = np.random.default_rng(9)
+    dense = np.repeat(rng.standard_normal((4, 24)) * 30, 100, axis=0) + rng.standard_normal((400, 24)) * 0.01
+    matrix = np.concatenate([dense, rng.standard_normal((1600, 24))])
+    table = spark.createDataFrame([(i, v.tolist(), 0, "", 0) for i, v in enumerate(matrix)], VECTORS.replace("float", "double"))
+    got = nearest_neighbours(table.coalesce(1), F.col("vec_id") % 20 == 0, lists=24).collect()
+    hits = 0
+    for query in range(0, 2000, 20):
+        distance = np.linalg.norm(matrix - matrix[query], axis=1)
+        distance[query] = np.inf
+        hits += len({r.vec_id for r in got if r.query_id == query} & set(np.argsort(distance)[:10].tolist()))
+    assert hits / 1000 >= 0.95
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame(vectors(), VECTORS)
     few = table.where("vec_id in (0, 20, 21)")
