@@ -177,6 +177,22 @@ def fingerprint_links(points: DataFrame, reach: int) -> DataFrame:
             .groupBy("shard").applyInPandas(searched, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, reach: int, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's id, ``text_hash``, ``point``, ``component_id``, and ``root``: the one
+    fingerprint that stands for its group, also where ids are missing or repeated."""
+    rows = stored(docs.select(id_col, F.xxhash64(text_col).alias("text_hash"),
+                              fingerprints(text_col, shingle).alias("point")), "fingerprints")
+    points = stored(rows.groupBy("point").agg(F.min(id_col).alias("least_id")), "distinct-fingerprints")
+    groups = connected(fingerprint_links(points.select("point"), reach))
+    members = (groups.union(groups.select("root", "root").distinct())
+               .join(points.withColumnRenamed("point", "node"), "node"))
+    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("group_id")), "root")
+    known = (points.join(named.select(F.col("node").alias("point"), "root", "group_id"), "point", "left")
+             .select("point", F.coalesce("root", "point").alias("root"),
+                     F.coalesce("group_id", "least_id").alias("component_id")))
+    return rows.join(known, "point")
+
+
 def near_duplicate_groups(docs: DataFrame, reach: int = 3, shingle: int = 3, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``id_col, text_hash, fingerprint, component_id`` of every row.
@@ -186,28 +202,19 @@ def near_duplicate_groups(docs: DataFrame, reach: int = 3, shingle: int = 3, id_
     like others but never name a group; a group of only such rows has a NULL id. ``text_hash``
     tells apart repeated ids with other texts. An empty table gives an empty result.
     """
-    rows = stored(docs.select(id_col, F.xxhash64(text_col).alias("text_hash"),
-                              fingerprints(text_col, shingle).alias("point")), "fingerprints")
-    points = stored(rows.groupBy("point").agg(F.min(id_col).alias("least_id")), "distinct-fingerprints")
-    groups = connected(fingerprint_links(points.select("point"), reach))
-    members = (groups.union(groups.select("root", "root").distinct())
-               .join(points.withColumnRenamed("point", "node"), "node"))
-    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("group_id")), "root")
-    known = (points.join(named.select(F.col("node").alias("point"), "group_id"), "point", "left")
-             .select("point", F.coalesce("group_id", "least_id").alias("component_id")))
-    return rows.join(known, "point").select(
+    return _grouped(docs, reach, shingle, id_col, text_col).select(
         id_col, "text_hash", F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, reach: int = 3, shingle: int = 3) -> DataFrame:
-    """Documents without near-copies: of each group the one with the least ``doc_id`` stays.
+    """Documents without near-copies: exactly one of each group stays.
 
-    Exact repeats of a row are reduced to one. Documents without an id stay unless they are
-    near-copies of one that has an id.
+    It is the one with the least ``doc_id``, and of several with that id the one whose text has
+    the least hash. Documents without an id come last.
     """
-    staying = (near_duplicate_groups(docs, reach, shingle)
-               .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    staying = (_grouped(docs, reach, shingle, "doc_id", "text").groupBy("root").agg(first.alias("first"))
+               .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")))
     marked = docs.withColumn("_text_hash", F.xxhash64("text"))
     return (marked.join(staying, marked["doc_id"].eqNullSafe(staying["_id"])
                         & (marked["_text_hash"] == staying["_hash"]), "left_semi")

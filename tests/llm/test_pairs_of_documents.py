@@ -72,6 +72,18 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_one_document_stays_where_ids_are_missing_or_repeated(spark):
+    rng, words = random.Random(12), vocabulary(300)
+    texts = [prose(rng, words, 400) for _ in range(3)]
+    ids = [(None, None, None), (5, 5, 5), (None, 9, 9)]
+    rows = [(i, f"{text} {end}", "en", "s", 1) for text, own in zip(texts, ids) for i, end in zip(own, ("", "x", "y"))]
+    docs = documents(spark, rows)
+    assert near_duplicate_groups(docs, reach=12).select("component_id").distinct().count() == 3
+    kept = [(r.doc_id, next(i for i, t in enumerate(texts) if r.text.startswith(t)))
+            for r in drop_near_duplicates(docs, reach=12).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, 0), (5, 1), (9, 2)]
+
+
 def test_tree_brings_every_linked_pair_together():
     import numpy as np
 
