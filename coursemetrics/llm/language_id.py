@@ -127,18 +127,19 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        quantile: float = 0.05) -> LanguageModel:
     """Learn from the rows with a text and a language.
 
-    About ``texts_per_language`` texts of each language, chosen by a hash of their content,
+    About ``texts_per_language`` different texts of each language, chosen by a hash of their content,
     are used in full; the model holds one entry per language and centroid. The cosines below which
     a text is rejected follow from the low ``quantile`` of held-out texts; a language with a single
     text rejects nothing. Without any usable row the model knows no language.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, BINS)), np.zeros(0, int), np.ones(BINS), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
     sample = stored(usable.where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")]),
+        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")])
+        .dropDuplicates(["lang", "text"]),
         "language-sample")
 
     def document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

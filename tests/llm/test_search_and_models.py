@@ -119,6 +119,14 @@ def test_an_unlearned_language_in_the_same_letters_is_rejected(spark):
     assert sum(rejected) >= 57
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    rng, words = random.Random(5), vocabulary(300)
+    texts = [prose(rng, words, 40) for _ in range(40)]
+    once = fit_language_model(documents(spark, [(i, t, "en", "s", 1) for i, t in enumerate(texts)]))
+    copied = fit_language_model(documents(spark, [(i, t, "en", "s", 1) for i, t in enumerate(texts + texts[:1] * 500)]))
+    assert np.array_equal(once.idf, copied.idf)
+
+
 def test_language_model_without_labels(spark):
     model = fit_language_model(documents(spark, odd_documents()).where("lang = 'none'"))
     assert predicted_language(model, F.lit("words")) is not None
