@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import (
-    byte_bpe, language_id, line_rules, near_duplicates, personal_data, quality_model,
-    repeated_passages, source_mix, token_counts, vector_search)
+    byte_bpe, importance_sampling, language_id, line_rules, near_duplicates, personal_data,
+    quality_model, repeated_passages, source_mix, token_counts, vector_search)
 from coursemetrics.session import checkpoint_root
 from coursemetrics.tables import read_table
 
@@ -113,3 +113,9 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, and those removed as passages of an earlier document."""
     return (repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the quarter drawn."""
+    return importance_sampling.resample(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
