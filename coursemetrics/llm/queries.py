@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import (
-    byte_bpe, importance_sampling, language_id, line_rules, near_duplicates, personal_data,
+    byte_bpe, collocations, importance_sampling, language_id, line_rules, near_duplicates, personal_data,
     quality_model, repeated_passages, source_mix, token_counts, vector_search)
 from coursemetrics.session import checkpoint_root
 from coursemetrics.tables import read_table
@@ -119,3 +119,8 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark texts, and the quarter drawn."""
     return importance_sampling.resample(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
