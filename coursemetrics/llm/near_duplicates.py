@@ -152,6 +152,19 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def named_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, root, component_id`` of every node, from ``node, least_id`` and what ``connected`` found.
+
+    ``component_id`` is the least id of the group. The result is stored, so Spark knows its size and
+    can split the other side of a join with it, where one node may stand for very many rows.
+    """
+    members = roots.union(roots.select("root", "root").distinct()).join(nodes, "node")
+    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("group_id")), "root")
+    return stored(nodes.join(named.select("node", "root", "group_id"), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), F.coalesce("group_id", "least_id").alias("component_id")),
+        "groups")
+
+
 def fingerprint_links(points: DataFrame, reach: int) -> DataFrame:
     """Links ``a, b`` that connect distinct fingerprints (column ``point``) into their groups."""
     n = points.count()
@@ -183,13 +196,8 @@ def _grouped(docs: DataFrame, reach: int, shingle: int, id_col: str, text_col: s
     rows = stored(docs.select(id_col, F.xxhash64(text_col).alias("text_hash"),
                               fingerprints(text_col, shingle).alias("point")), "fingerprints")
     points = stored(rows.groupBy("point").agg(F.min(id_col).alias("least_id")), "distinct-fingerprints")
-    groups = connected(fingerprint_links(points.select("point"), reach))
-    members = (groups.union(groups.select("root", "root").distinct())
-               .join(points.withColumnRenamed("point", "node"), "node"))
-    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("group_id")), "root")
-    known = (points.join(named.select(F.col("node").alias("point"), "root", "group_id"), "point", "left")
-             .select("point", F.coalesce("root", "point").alias("root"),
-                     F.coalesce("group_id", "least_id").alias("component_id")))
+    links = connected(fingerprint_links(points.select("point"), reach))
+    known = named_groups(points.withColumnRenamed("point", "node"), links).withColumnRenamed("node", "point")
     return rows.join(known, "point")
 
 

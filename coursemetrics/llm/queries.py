@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import (
-    byte_bpe, collocations, importance_sampling, language_id, line_rules, near_duplicates, personal_data,
-    quality_model, repeated_passages, source_mix, token_counts, vector_search)
+    byte_bpe, collocations, importance_sampling, jaccard_join, language_id, line_rules, near_duplicates,
+    personal_data, quality_model, repeated_passages, source_mix, token_counts, vector_search)
 from coursemetrics.session import checkpoint_root
 from coursemetrics.tables import read_table
 
@@ -124,3 +124,8 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most telling phrases of each language."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shingles of every document, and its group of documents that overlap by 85%."""
+    return jaccard_join.jaccard_groups(read_table(spark, tables_dir, "documents"))
