@@ -244,6 +244,26 @@ def user_course_timeline(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.min(F.when(passed, F.col("first_at"))).alias("completed_at"))
 
 
+def time_to_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, day, at_risk, completed, completed_share): the share of a course's viewers who
+    complete it within so many days, by the Kaplan-Meier estimator.
+
+    A viewer still under way counts as at risk up to their last view, so recent starters neither lower
+    the share nor drop out of it. Viewers are first counted per course and day; after that a course has
+    one row per day of the log at most.
+    """
+    shown = F.coalesce("completed_at", "last_view")
+    days = user_course_timeline(views, chapters).groupBy(
+        "course_id", F.floor(F.timestamp_diff("SECOND", F.col("first_view"), shown) / 86400).cast("int").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("viewers"), F.count("completed_at").alias("completed"))
+    later = Window.partitionBy("course_id").orderBy(F.desc("day"))
+    upto = Window.partitionBy("course_id").orderBy("day")
+    steps = days.withColumn("at_risk", F.sum("viewers").over(later)).where("completed > 0") \
+        .withColumn("stay", 1 - F.col("completed") / F.col("at_risk"))
+    share = 1 - F.aggregate(F.collect_list("stay").over(upto), F.lit(1.0), lambda product, stay: product * stay)
+    return steps.select("course_id", "day", "at_risk", "completed", share.alias("completed_share"))
+
+
 def viewer_summary(views: DataFrame, chapters: DataFrame,
                    tiers: Sequence[tuple[float, int]] = DEFAULT_TIERS) -> DataFrame:
     """One engagement profile per known user across all courses.

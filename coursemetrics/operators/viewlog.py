@@ -186,6 +186,14 @@ def views_with_date(views: DataFrame) -> DataFrame:
         "received_at")
 
 
+def inactive_viewers(views: DataFrame, days: int = 365) -> DataFrame:
+    """(user_id) of viewers whose last row was received over ``days`` days before the last of all."""
+    last = views.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("received_at").alias("last_at"))
+    newest = views.agg(F.max("received_at").alias("newest"))
+    return last.join(F.broadcast(newest), F.col("last_at") < F.col("newest") - F.make_dt_interval(F.lit(days))) \
+        .select("user_id")
+
+
 def course_families(chapters: DataFrame) -> DataFrame:
     """(course_id, family_id, family_size): connected groups of courses sharing a chapter.
 

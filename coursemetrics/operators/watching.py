@@ -77,3 +77,31 @@ def course_watch_time(views: DataFrame, lines: DataFrame, chapters: DataFrame) -
     return per_chapter.join(course_memberships(chapters), "chapter_id").groupBy("course_id").agg(
         F.sum("views").alias("views"), F.sum("cut_short").alias("cut_short"),
         (F.sum("watched") / 1e6).alias("watched_seconds"))
+
+
+def peak_concurrent_viewers(views: DataFrame, lines: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, peak_viewers, peak_at): the greatest number of people who watched a course at the
+    same moment, and the first such moment.
+
+    A view lasts until the user's next one, at most as long as its chapter; at its end it is over.
+    Every moment at which viewers come or go changes the number watching. Changes are summed hour by
+    hour; each hour starts with the sum of those before it, so a popular course is spread over tasks.
+    """
+    length = F.make_dt_interval(secs=F.col("length_ms") / F.lit(1000).cast("decimal(18,6)"))
+    end = F.least("next_at", F.col("viewed_at") + length)
+    watched = next_view_times(views).join(chapter_lengths(lines), "chapter_id") \
+        .select("user_id", "chapter_id", "viewed_at", end.alias("ended_at")).where("ended_at > viewed_at") \
+        .join(course_memberships(chapters), "chapter_id") \
+        .groupBy("course_id", "user_id", "viewed_at").agg(F.max("ended_at").alias("ended_at"))
+    changes = watched.select("course_id", F.inline(F.array(
+        F.struct(F.col("viewed_at").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("ended_at").alias("moment"), F.lit(-1).alias("change"))))) \
+        .groupBy("course_id", "moment").agg(F.sum("change").alias("change")) \
+        .withColumn("hour", F.date_trunc("hour", "moment"))
+    running = F.sum("change").over(Window.partitionBy("course_id", "hour").orderBy("moment"))
+    hours = changes.withColumn("watching", running).groupBy("course_id", "hour").agg(
+        F.sum("change").alias("change"), F.min(F.struct((-F.col("watching")).alias("fewer"), "moment")).alias("peak"))
+    before = F.sum("change").over(Window.partitionBy("course_id").orderBy("hour")) - F.col("change")
+    peaks = hours.select("course_id", F.struct((F.col("peak.fewer") - before).alias("fewer"), "peak.moment").alias("peak"))
+    return peaks.groupBy("course_id").agg(F.min("peak").alias("peak")) \
+        .select("course_id", (-F.col("peak.fewer")).alias("peak_viewers"), F.col("peak.moment").alias("peak_at"))

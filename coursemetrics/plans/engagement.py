@@ -157,6 +157,11 @@ def user_course_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.user_course_timeline(_views(spark, tables_dir), _chapters(spark, tables_dir))
 
 
+def time_to_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each course's viewers who complete it within so many days."""
+    return eng.time_to_completion(_views(spark, tables_dir), _chapters(spark, tables_dir))
+
+
 def viewer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.viewer_summary(_views(spark, tables_dir), _chapters(spark, tables_dir))
 
@@ -321,6 +326,20 @@ SELECT user_id, course_id, min(first_at) AS first_view, max(last_at) AS last_vie
 FROM cum GROUP BY user_id, course_id
 """
 
+TIME_TO_COMPLETION_SQL = f"""
+WITH timeline AS ({USER_COURSE_TIMELINE_SQL}), times AS (
+  SELECT course_id, completed_at IS NOT NULL AS done,
+         CAST(floor((epoch_us(coalesce(completed_at, last_view)) - epoch_us(first_view)) / 86400e6) AS INTEGER) AS day
+  FROM timeline
+), days AS (SELECT DISTINCT course_id, day FROM times WHERE done), counted AS (
+  SELECT d.course_id, d.day, count(*) AS at_risk, count(*) FILTER (WHERE t.done AND t.day = d.day) AS completed
+  FROM days d JOIN times t ON t.course_id = d.course_id AND t.day >= d.day GROUP BY 1, 2
+)
+SELECT course_id, day, at_risk, completed,
+       1 - product(1 - completed / at_risk) OVER (PARTITION BY course_id ORDER BY day) AS completed_share
+FROM counted
+"""
+
 VIEWER_SUMMARY_SQL = f"""
 WITH {PROGRESS_CTE}, activity AS (
   SELECT user_id, count(*) AS views, count(DISTINCT chapter_id) AS chapters,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions import text
 from coursemetrics.operators import keywords as kw
-from coursemetrics.operators import pairs, sketches, subtitles
+from coursemetrics.operators import pairs, sketches, spelling, subtitles
 from coursemetrics.session import scratch_dir
 from coursemetrics.tables import STOP_WORDS, SUBTITLE_LINES, read_table
 
@@ -116,6 +116,11 @@ def subtitle_phrases(spark: SparkSession, tables_dir: str, threshold: float = 10
     return kw.subtitle_phrases(_lines(spark, tables_dir), _stop(spark, tables_dir), threshold)
 
 
+def misspelled_terms(spark: SparkSession, tables_dir: str, times: int = 20) -> DataFrame:
+    """Rare subtitle words close to a much more frequent one, with that word."""
+    return spelling.misspelled_terms(_lines(spark, tables_dir), times)
+
+
 def subtitle_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the search index of the subtitles under the shared checkpoint folder, in the
     layout that ``subtitles.look_up`` reads, and read it back."""
@@ -335,3 +340,17 @@ WHERE regexp_matches(word, '[^\x00-\x20]')
   AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
 GROUP BY word, course_id, chapter_id
 """
+
+MISSPELLED_TERMS_SQL = r"""
+WITH words AS (
+  SELECT word, count(*) AS n FROM (
+    SELECT unnest(string_split_regex(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), '[ \t\n\x0B\f\r]+')) AS word
+    FROM subtitle_lines)
+  WHERE length(word) >= 5 GROUP BY word
+), near AS (
+  SELECT a.word, a.n, b.word AS suggestion, b.n AS suggestion_n, levenshtein(a.word, b.word) AS edits
+  FROM words a JOIN words b ON b.n >= 20 * a.n AND abs(length(a.word) - length(b.word)) <= 2
+)
+SELECT word, n, suggestion, suggestion_n, edits FROM near WHERE edits BETWEEN 1 AND 2
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY edits, suggestion_n DESC, suggestion) = 1
+"""

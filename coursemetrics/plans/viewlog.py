@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from coursemetrics.operators import merge, pairs, sketches
 from coursemetrics.operators import viewlog as vl
 from coursemetrics.operators import watching
+from coursemetrics.operators.audiences import Audiences, periods_ending_daily
+from coursemetrics.operators.engagement import user_course_progress
 from coursemetrics.session import scratch_dir
-from coursemetrics.sources import readers, writers
+from coursemetrics.sources import readers, slices, writers
 from coursemetrics.tables import (CHAPTER_VIEWS, COURSE_CHAPTERS, COURSE_TITLES,
                                   SUBTITLE_LINES, VIEW_EXPORT_LINES, read_table)
 
@@ -69,6 +71,44 @@ def course_watch_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         _views(spark, tables_dir), read_table(spark, tables_dir, SUBTITLE_LINES), _chapters(spark, tables_dir))
 
 
+def peak_concurrent_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest number of people who watched each course at the same moment, and when."""
+    return watching.peak_concurrent_viewers(
+        _views(spark, tables_dir), read_table(spark, tables_dir, SUBTITLE_LINES), _chapters(spark, tables_dir))
+
+
+def viewers_in_any_period(spark: SparkSession, tables_dir: str, periods=None) -> DataFrame:
+    """Distinct viewers of periods, from bitmaps of every day stored under the shared checkpoint folder.
+
+    ``periods`` lists first and last days; by default, the 7, 28 and 365 days that end on each day with
+    a view.
+    """
+    audiences = Audiences(spark, scratch_dir(spark, "audiences"))
+    audiences.add(_views(spark, tables_dir), 0)
+    return audiences.viewers(periods_ending_daily(audiences.days()) if periods is None else
+                             spark.createDataFrame(periods, "first_day date, last_day date"))
+
+
+def erase_viewer(spark: SparkSession, tables_dir: str, viewers=None, slice_rows: int = 1_000_000) -> DataFrame:
+    """Store the daily archive of views and the viewers' progress, erase viewers from both, and return
+    the archive.
+
+    ``viewers`` lists user ids; by default, all viewers of whom nothing was received in the last year.
+    """
+    views, folder = _views(spark, tables_dir), scratch_dir(spark, "viewing-tables")
+    archive, progress = f"{folder}/archive", f"{folder}/progress"
+    rows = vl.views_with_date(views)
+    largest_day = rows.groupBy("view_date").count().agg(F.max("count")).first()[0] or 0
+    slices.write_slices(rows, archive, "user_id", ["view_date"], largest_day // slice_rows + 1)
+    shares = user_course_progress(views, _chapters(spark, tables_dir))
+    slices.write_slices(shares, progress, "user_id", slices=shares.count() // slice_rows + 1)
+    gone = (vl.inactive_viewers(views) if viewers is None else
+            spark.createDataFrame([(v,) for v in viewers], "user_id bigint"))
+    slices.erase(spark, archive, "user_id", gone, ["view_date"])
+    slices.erase(spark, progress, "user_id", gone)
+    return slices.read_slices(spark, archive).select("view_date", "user_id", "chapter_id", "viewed_at", "received_at")
+
+
 def views_daily_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the view log, without exact redeliveries, into one folder per UTC viewing
     date under the shared checkpoint folder, and read the archive back."""
@@ -402,3 +442,53 @@ FROM lasted JOIN (SELECT DISTINCT chapter_id, course_id FROM course_chapters WHE
   USING (chapter_id)
 GROUP BY m.course_id
 """
+
+PEAK_CONCURRENT_VIEWERS_SQL = r"""
+WITH ends AS (
+  SELECT chapter_id,
+         regexp_extract(line, '^\s*\d{2}:\d{2}:\d{2},\d{3} --> (\d{2}:\d{2}:\d{2},\d{3})\s*$', 1) AS clock
+  FROM subtitle_lines
+), lengths AS (
+  SELECT chapter_id, max(CAST(clock[1:2] AS BIGINT) * 3600000 + CAST(clock[4:5] AS BIGINT) * 60000
+                         + CAST(clock[7:8] AS BIGINT) * 1000 + CAST(clock[10:12] AS BIGINT)) AS length
+  FROM ends WHERE clock <> '' GROUP BY chapter_id
+), views AS (
+  SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL
+), moments AS (
+  SELECT user_id, viewed_at, lead(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at) AS next_at
+  FROM (SELECT DISTINCT user_id, viewed_at FROM views)
+), watched AS (
+  SELECT DISTINCT m.course_id, v.user_id, v.viewed_at AS begins,
+         least(v.viewed_at + to_milliseconds(l.length), n.next_at) AS ends
+  FROM views v JOIN moments n USING (user_id, viewed_at) JOIN lengths l USING (chapter_id)
+  JOIN (SELECT DISTINCT chapter_id, course_id FROM course_chapters WHERE course_id IS NOT NULL) m USING (chapter_id)
+), counted AS (
+  SELECT a.course_id, a.begins, count(DISTINCT b.user_id) AS viewers
+  FROM watched a JOIN watched b ON a.course_id = b.course_id AND b.begins <= a.begins AND a.begins < b.ends
+  WHERE a.begins < a.ends GROUP BY 1, 2
+)
+SELECT course_id, max(viewers) AS peak_viewers, arg_min(begins, (-viewers, begins)) AS peak_at
+FROM counted GROUP BY course_id
+"""
+
+VIEWERS_IN_ANY_PERIOD_SQL = """
+WITH seen AS (
+  SELECT DISTINCT CAST(viewed_at AS DATE) AS day, user_id FROM chapter_views
+  WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL
+), periods AS (
+  SELECT CAST(day - to_days(n - 1) AS DATE) AS first_day, day AS last_day
+  FROM (SELECT DISTINCT day FROM seen), (VALUES (7), (28), (365)) lengths(n)
+)
+SELECT first_day, last_day, count(DISTINCT user_id) AS viewers
+FROM periods JOIN seen ON day BETWEEN first_day AND last_day GROUP BY 1, 2
+"""
+
+ERASE_VIEWER_SQL = """
+WITH gone AS (
+  SELECT user_id FROM chapter_views WHERE user_id IS NOT NULL GROUP BY user_id
+  HAVING max(received_at) < (SELECT max(received_at) FROM chapter_views) - INTERVAL 365 DAY
+)
+SELECT DISTINCT CAST(viewed_at AS DATE) AS view_date, user_id, chapter_id, viewed_at, received_at
+FROM chapter_views WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM gone)
+"""

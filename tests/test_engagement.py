@@ -90,3 +90,12 @@ def test_history_never_falls_and_ends_at_full_scores(spark, small_dir):
     final = {r.course_id: r.score for r in history.where(F.col("month") == last).collect()}
     full = {r.course_id: r.score for r in plans.sum_course_points(spark, small_dir).collect()}
     assert final == full
+
+
+def test_time_to_completion_counts_viewers_under_way(spark):
+    """Two finish, after 1 and 3 days; one is last seen on day 2, one on day 0."""
+    seen = [(1, 1, 0), (1, 2, 25), (2, 1, 0), (2, 1, 48), (3, 1, 5), (3, 2, 77), (4, 2, 9)]
+    views = spark.createDataFrame([(u, c, T0 + dt.timedelta(hours=h), T0) for u, c, h in seen], VIEW_SCHEMA)
+    got = eng.time_to_completion(views, chapters_df(spark, [(1, 10), (2, 10), (3, 20)])).orderBy("day").collect()
+    assert [tuple(r)[:4] for r in got] == [(10, 1, 3, 1), (10, 3, 1, 1)]
+    assert got[0].completed_share == pytest.approx(1 / 3) and got[1].completed_share == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from coursemetrics.operators import watching
 
@@ -36,3 +37,30 @@ def test_alerts_judge_a_day_against_the_four_weeks_before(spark):
     chapters = spark.createDataFrame([(10, 1), (10, 1), (20, 2)], CHAPTERS)
     found = watching.course_view_alerts(views, chapters).collect()
     assert [tuple(r) for r in found] == [(1, dt.date(2025, 3, 29), 6, 2.0)]
+
+
+def test_peak_equals_a_count_minute_by_minute(spark):
+    """Views invented at whole minutes, so that counting every minute sees every change."""
+    rng = random.Random(4)
+    start, lengths = dt.datetime(2025, 3, 1, 22), {1: 7, 2: 95, 3: 30, 4: 0}
+    courses = {1: [10], 2: [10, 20], 3: [20], 4: [20], 5: [30]}
+    views = [(rng.randrange(25), rng.choice([1, 2, 3, 4, 5]), start + dt.timedelta(minutes=rng.randrange(300))) for _ in range(260)]
+    present = {}
+    for user, chapter, at in set(views):
+        later = [t for u, _, t in views if u == user and t > at]
+        end = min([at + dt.timedelta(minutes=lengths.get(chapter, 0)), *later])
+        while at < end:
+            for course in courses[chapter]:
+                present.setdefault((course, at), set()).add(user)
+            at += dt.timedelta(minutes=1)
+    want = {}
+    for (course, at), users in sorted(present.items()):
+        if len(users) > want.get(course, (0,))[0]:
+            want[course] = (len(users), at)
+    lines = [(c, f"00:00:00,000 --> {m // 60:02}:{m % 60:02}:00,000") for c, m in lengths.items()]
+    got = watching.peak_concurrent_viewers(
+        spark.createDataFrame(views + views[:9], "user_id long, chapter_id long, viewed_at timestamp_ntz"),
+        spark.createDataFrame(lines, "chapter_id long, line string"),
+        spark.createDataFrame([(c, k) for c, ks in courses.items() for k in ks] * 2, "chapter_id long, course_id long"))
+    assert {r.course_id: (r.peak_viewers, r.peak_at) for r in got.collect()} == want
+    assert set(want) == {10, 20} and want[10][0] > 3
