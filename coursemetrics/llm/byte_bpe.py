@@ -27,8 +27,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TRIES = np.arange(1, 257, dtype=np.uint64)
-#: Distinct pre-tokens that one worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Distinct pre-tokens in one generation of a worker's memory; it keeps the last two.
+REMEMBERED = 150_000
 
 
 class PerfectHash:
@@ -122,7 +122,12 @@ class Codec:
         self.ids = list(self.ranks.values())
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
-        self.tokens = dict(zip(self.ids, self.ranks))
+        self.older: dict[str, bytes] = {}
+        # All tokens end to end; the one with id i has sizes[i] bytes from starts[i] on.
+        self.bytes = np.frombuffer(b"".join(self.ranks), np.uint8)
+        own = np.fromiter(map(len, self.ranks), np.int64, len(self.ranks))
+        self.starts, self.sizes = np.zeros((2, max(self.ids, default=0) + 1), np.int64)
+        self.starts[self.ids], self.sizes[self.ids] = own.cumsum() - own, own
 
     def _learn(self, pieces: set[str]) -> None:
         texts = list(pieces)
@@ -135,9 +140,11 @@ class Codec:
         pieces = self.pattern.findall(text)
         if new := set(pieces).difference(self.known):
             if len(self.known) > REMEMBERED:
-                self.known.clear()
+                self.known, self.older = {}, self.known
                 new = set(pieces)
-            self._learn(new)
+            again = new.intersection(self.older)
+            self.known.update((piece, self.older[piece]) for piece in again)
+            self._learn(new - again)
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
 
     def encode_rows(self, texts: pa.Array) -> pa.Array:
@@ -146,9 +153,18 @@ class Codec:
         flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all tokens in turn; long texts in parts, to bound the memory taken."""
+        parts = []
+        for start in range(0, len(ids), 1 << 16):
+            part = ids[start:start + (1 << 16)]
+            sizes = self.sizes[part]
+            moved = np.repeat(self.starts[part] - sizes.cumsum() + sizes, sizes)
+            parts.append(self.bytes[np.arange(len(moved)) + moved].tobytes())
+        return b"".join(parts)
+
     def decode_rows(self, rows: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(self.tokens.__getitem__, row.values.to_pylist())) for row in rows],
-                        pa.binary())
+        return pa.array([self.decode(np.asarray(row.values)) for row in rows], pa.binary())
 
 
 class ByteBpe:
