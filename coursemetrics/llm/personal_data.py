@@ -163,10 +163,11 @@ def known_identifiers(seen: DataFrame, confidence: float, support: int, turns: i
              .agg(F.min("given").alias("kind"), F.lit(1.0).alias("score")))
     known = seeds
     for _ in range(turns):
-        trusted = (links.join(known, ["token", "kind"]).groupBy("pattern", "kind").agg(F.sum("score").alias("held"))
+        # Stored, so that Spark can split the identifiers of a very common pattern when it joins them.
+        trusted = stored(links.join(known, ["token", "kind"]).groupBy("pattern", "kind").agg(F.sum("score").alias("held"))
                    .join(sizes, ["pattern", "kind"])
                    .select("pattern", "kind", (F.col("held") / F.col("size")).alias("trust"))
-                   .where(F.col("trust") >= confidence))
+                   .where(F.col("trust") >= confidence), "trusted-patterns")
         learned = (links.join(trusted, ["pattern", "kind"]).groupBy("token", "kind").agg(F.max("trust").alias("score"))
                    .groupBy("token").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"),
                                          F.max("score").alias("score"))

@@ -91,5 +91,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, id_col: s
               .groupBy("content").agg(F.first("text").alias("text")))
     (misses.select("content", F.lit(version).alias("tokenizer"), n_tokens("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_dir))
-    return (sized.join(_stored_counts(spark, cache_dir, version), "content")
+    # Stored on its own, so that Spark can split the rows of a very common text when it joins them.
+    counts = stored(_stored_counts(spark, cache_dir, version), "known-counts")
+    return (sized.join(counts, "content")
             .select(id_col, "n_bytes", "n_tokens"))
