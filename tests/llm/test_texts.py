@@ -54,13 +54,44 @@ def test_lines_that_break_a_rule_go(spark):
     good = prose(rng, words, 60)
     menu = "Home | News | About | Contact | Help"
     notice = "All rights reserved."
+    others = [(100 + i, f"{prose(rng, words, 60)}\n{notice}", None, None, 1) for i in range(9)]
     rows = [(1, f"{good}\n{menu}\n{notice}", None, None, 1), (2, "\n".join([good[:60]] + [menu + str(i) for i in range(9)]), None, None, 1),
             (3, good.replace(" ", "!!! "), None, None, 1)]
-    got = {r.doc_id: r for r in clean_lines(documents(spark, rows)).collect()}
+    got = {r.doc_id: r for r in clean_lines(documents(spark, rows + others)).collect()}
     assert got[1].kept and got[1].clean_text == good
     assert not got[2].kept and not got[3].kept
 
 
+def test_prose_of_any_script_is_kept_and_its_notices_go(spark):
+    """Sentences in scripts with combining marks, and site notices in several languages."""
+    rng = random.Random(8)
+    spoken = {
+        "hi": "नदी के किनारे बच्चे हर सुबह खेलते हैं और शाम को दादी उन्हें पुरानी कहानियाँ सुनाती हैं।",
+        "ta": "ஆற்றின் கரையில் குழந்தைகள் தினமும் காலையில் விளையாடுகிறார்கள் பிறகு பள்ளிக்குச் செல்கிறார்கள்.",
+        "th": "เด็ก ๆ เล่น ที่ ริมแม่น้ำ ทุกเช้า และ ตอนเย็น คุณยาย เล่า นิทาน เก่า ให้ ฟัง",
+        "es": "Los niños juegan cada mañana junto al río y por la tarde la abuela les cuenta historias viejas.",
+    }
+    notices = {"hi": "सर्वाधिकार सुरक्षित 2019", "ta": "அனைத்து உரிமைகளும் பாதுகாக்கப்பட்டவை",
+               "th": "สงวนลิขสิทธิ์ทั้งหมด", "es": "Todos los derechos reservados"}
+    rows, clean = [], {}
+    for lang, text in spoken.items():
+        words = [a + b for a in text.split() for b in text.split()]  # invented, in the same script
+        for i in range(12):
+            clean[len(rows)] = " ".join(rng.sample(words, 12))
+            rows.append((len(rows), f"{notices[lang].replace('2019', str(2000 + i))}\n{clean[len(rows)]}", lang, "s", 1))
+    got = clean_lines(documents(spark, rows)).collect()
+    assert all(r.kept for r in got) and {r.doc_id: r.clean_text for r in got} == clean
+
+
+def test_lines_of_copies_are_no_boilerplate(spark):
+    """Forty near-copies share all lines but one."""
+    rng, words = random.Random(9), vocabulary(300)
+    text = [prose(rng, words, 12).replace("\n", " ") for _ in range(30)]
+    rows = [(i, "\n".join([*text[:i % 30], prose(rng, words, 12).replace("\n", " "), *text[i % 30 + 1:]]), "en", "s", 1)
+            for i in range(40)]
+    assert all(r.kept and not r.n_lines_removed for r in clean_lines(documents(spark, rows)).collect())
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts_and_cache(spark, tmp_path, name):
     rows = odd_documents() + [(800, "a▁b  c <s> </s>", None, None, 1), (801, "a b  c <s> </s>", None, None, 1)]
