@@ -21,9 +21,9 @@ from coursemetrics.tables import read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in; texts without a letter
-    and texts far from every language go."""
-    found = predicted_language(fit_language_model(docs), "text")
-    return docs.where(~found["rejected"])
+    and texts far from every language go. Without any labelled document, all stay."""
+    model = fit_language_model(docs)
+    return docs.where(~predicted_language(model, "text")["rejected"]) if model.languages else docs
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,16 +37,20 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often and in the order that the mixture of sources uses them."""
+    """Documents as often as the mixture of sources uses them, each with its place in it.
+
+    Stored files are not read back in order, so ``mix_position`` stays beside the columns of the
+    documents; whoever trains on the result reads it by that column.
+    """
     mixed = mix_sources(docs, mixture_plan(docs))
     return (mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-            .select(docs.columns))
+            .select(*docs.columns, "mix_position"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and its place in the mixture."""
     codec = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", "source", codec.encode("text").alias("token_ids"))
+    return docs.select("doc_id", "source", "mix_position", codec.encode("text").alias("token_ids"))
 
 
 STAGES = [
