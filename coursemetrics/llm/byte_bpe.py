@@ -142,7 +142,7 @@ class Codec:
             if len(self.known) > REMEMBERED:
                 self.known, self.older = {}, self.known
                 new = set(pieces)
-            again = new.intersection(self.older)
+            again = {piece for piece in new if piece in self.older}
             self.known.update((piece, self.older[piece]) for piece in again)
             self._learn(new - again)
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
