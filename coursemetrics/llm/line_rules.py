@@ -19,6 +19,7 @@ the base rules on length and repetition.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,15 +36,24 @@ from coursemetrics.llm.words import WORD, word_numbers
 BOILERPLATE_SIGNS, _LINE_LENGTH = 10, 12
 SEPARATORS = frozenset("| > » › • · / - – — :: >> ||".split())
 PUNCTUATION = regex.compile(r"[\p{P}\p{S}]")
+#: The same for ASCII text, and a quick look at what could be punctuation in any other.
+_ASCII_MARKS, _NO_LETTERS = re.compile(r"[!-/:-@\[-`{-~]"), re.compile(r"[^\w\s]|_")
 _DIGITS = str.maketrans("123456789", "000000000")
 SYMBOLS = "#*$%&|<>"
 _REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "n_lines_removed long, n_words_removed long, clean_text string")
 
 
+def punctuation_marks(line: str) -> int:
+    if line.isascii():
+        return len(_ASCII_MARKS.findall(line))
+    most = len(_NO_LETTERS.findall(line))
+    return len(PUNCTUATION.findall(line)) if most > 1 else most
+
+
 def line_fault(line: str, words: list[str]) -> str | None:
     """The rule that a line breaks by itself, if any."""
-    marks = len(PUNCTUATION.findall(line))
+    marks = punctuation_marks(line)
     if marks > 4:
         bars = sum(w in SEPARATORS for w in words)
         if bars >= 2 and 5 * bars > len(words):
