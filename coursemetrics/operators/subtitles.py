@@ -107,3 +107,31 @@ def look_up(spark: SparkSession, path: str, word: str, buckets: int = 64) -> Dat
     number = spark.range(1).select(_bucket(F.lit(word), buckets)).first()[0]
     return spark.read.parquet(path).where((F.col("bucket") == number) & (F.col("word") == word)) \
         .drop("bucket").orderBy(F.col("n").desc(), "course_id", "chapter_id")
+
+
+def search(lines: DataFrame, stop_words: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """(question, rank, course_id, chapter_id, score): the k chapters that match each question best.
+
+    Scores are BM25 with the usual constants: a question's word counts more the fewer chapters have it,
+    and less each time it is repeated, sooner so in long chapters. ``questions`` has a column ``question``;
+    equal and NULL questions are dropped, and one without a match gives no row.
+    """
+    repeats, by_length = 1.2, 0.75
+    index = search_index(lines, stop_words).select("word", "course_id", "chapter_id", "n")
+    files = index.groupBy("course_id", "chapter_id").agg(F.sum("n").alias("length"))
+    size = files.agg(F.count(F.lit(1)).alias("files"), F.avg("length").alias("usual"))
+    asked = questions.select("question").dropna().distinct()
+    asked = remove_stopwords(explode_tokens(asked, "question", ("question",)), stop_words).distinct()
+    # Only words that were asked for are kept before chapters are counted and weighed.
+    found = index.join(asked.select("word").distinct(), "word")
+    rarity = found.groupBy("word").agg(F.count(F.lit(1)).alias("having")).crossJoin(F.broadcast(size)).select(
+        "word", "usual", F.ln(1 + (F.col("files") - F.col("having") + 0.5) / (F.col("having") + 0.5)).alias("rarity"))
+    length = 1 - by_length + by_length * F.col("length") / F.col("usual")
+    weighed = found.join(rarity, "word").join(files, ["course_id", "chapter_id"]).select(
+        "word", "course_id", "chapter_id",
+        (F.col("rarity") * (repeats + 1) * F.col("n") / (F.col("n") + repeats * length)).alias("weight"))
+    scores = asked.join(weighed, "word").groupBy("question", "course_id", "chapter_id").agg(F.sum("weight").alias("score"))
+    # Sums can differ in their last digits by the order of their parts; rounded ones tie as they should.
+    best = Window.partitionBy("question").orderBy(F.round("score", 9).desc(), "course_id", "chapter_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+        .select("question", "rank", "course_id", "chapter_id", "score")

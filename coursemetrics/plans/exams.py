@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemetrics.operators import difficulty
 from coursemetrics.operators import exams as ex
 from coursemetrics.session import case_sensitive
 from coursemetrics.tables import EXAM_RESULTS, read_table
@@ -130,6 +131,11 @@ def exam_center_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.exam_center_comparison(_exams(spark, tables_dir))
 
 
+def exam_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard each exam was, allowing for how able its students were."""
+    return difficulty.exam_difficulty(_exams(spark, tables_dir))
+
+
 def exam_results_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.exam_results_clean(_exams(spark, tables_dir))[1]
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions import text
 from coursemetrics.operators import keywords as kw
-from coursemetrics.operators import pairs, sketches, spelling, subtitles
+from coursemetrics.operators import pairs, sketches, spelling, subtitles, word_order
 from coursemetrics.session import scratch_dir
-from coursemetrics.tables import STOP_WORDS, SUBTITLE_LINES, read_table
+from coursemetrics.tables import COURSE_TITLES, STOP_WORDS, SUBTITLE_LINES, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +121,18 @@ def misspelled_terms(spark: SparkSession, tables_dir: str, times: int = 20) -> D
     return spelling.misspelled_terms(_lines(spark, tables_dir), times)
 
 
+def garbled_subtitles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How disordered each chapter's words are; garbled files score highest."""
+    return word_order.garbled_subtitles(_lines(spark, tables_dir))
+
+
+def chapter_search(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The k chapters that match each question best; every course title is asked by default."""
+    if questions is None:
+        questions = read_table(spark, tables_dir, COURSE_TITLES).select(F.col("title").alias("question"))
+    return subtitles.search(_lines(spark, tables_dir), _stop(spark, tables_dir), questions, k)
+
+
 def subtitle_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the search index of the subtitles under the shared checkpoint folder, in the
     layout that ``subtitles.look_up`` reads, and read it back."""
@@ -354,3 +366,41 @@ WITH words AS (
 SELECT word, n, suggestion, suggestion_n, edits FROM near WHERE edits BETWEEN 1 AND 2
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY edits, suggestion_n DESC, suggestion) = 1
 """
+
+GARBLED_SUBTITLES_SQL = r"""
+WITH speech AS (
+  SELECT course_id, chapter_id, list_filter(string_split_regex(
+           lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS words
+  FROM (SELECT DISTINCT * FROM subtitle_lines)
+), pairs AS (
+  SELECT course_id, chapter_id, unnest(words[:-2]) AS v, unnest(words[2:]) AS w FROM speech WHERE len(words) > 1
+), counted AS (
+  SELECT course_id, chapter_id, count(*) OVER (PARTITION BY v, w) AS n, count(*) OVER (PARTITION BY v) AS a,
+         count(*) OVER (PARTITION BY w) / count(*) OVER () AS p
+  FROM pairs
+)
+SELECT course_id, chapter_id, count(*) AS pairs, exp(avg(ln(p / ((n - 1 + 10 * p) / (a - 1 + 10))))) AS disorder
+FROM counted GROUP BY course_id, chapter_id
+"""
+
+CHAPTER_SEARCH_SQL = rf"""
+WITH {TOKENS_CTE}, index AS (
+  SELECT word, course_id, chapter_id, count(*) AS n FROM kept GROUP BY ALL
+), files AS (
+  SELECT course_id, chapter_id, sum(n) AS length FROM index GROUP BY ALL
+), rarity AS (
+  SELECT word, ln(1 + ((SELECT count(*) FROM files) - count(*) + 0.5) / (count(*) + 0.5)) AS rarity FROM index GROUP BY word
+), asked AS (
+  SELECT DISTINCT title AS question,
+         unnest(string_split(lower(regexp_replace(title, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' ')) AS word
+  FROM course_titles WHERE title IS NOT NULL
+), scores AS (
+  SELECT question, course_id, chapter_id,
+         sum(rarity * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * length / (SELECT avg(length) FROM files)))) AS score
+  FROM asked JOIN index USING (word) JOIN rarity USING (word) JOIN files USING (course_id, chapter_id)
+  GROUP BY ALL
+)
+SELECT question, row_number() OVER (PARTITION BY question ORDER BY round(score, 9) DESC, course_id, chapter_id) AS rank,
+       course_id, chapter_id, score
+FROM scores QUALIFY rank <= 10
+"""

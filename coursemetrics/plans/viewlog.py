@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.operators import merge, pairs, sketches
+from coursemetrics.operators import merge, pairs, routes, sketches
 from coursemetrics.operators import viewlog as vl
 from coursemetrics.operators import watching
 from coursemetrics.operators.audiences import Audiences, periods_ending_daily
@@ -56,6 +56,11 @@ def viewer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFram
     return vl.viewer_retention_by_cohort(_views(spark, tables_dir))
 
 
+def common_chapter_paths(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
+    """Paths from chapter to chapter that a share ``support`` of all viewers take."""
+    return routes.common_chapter_paths(_views(spark, tables_dir), support)
+
+
 def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vl.viewer_sessions(_views(spark, tables_dir))
 
