@@ -1,8 +1,9 @@
 """Paths that many viewers take from chapter to chapter.
 
-A path of n + 1 steps can only be common where the two paths of n steps inside it are. So each length
-is found from the places where the last one was common: a place is a viewer and a step of their route,
-and the path there grows by the end of the path one step on. No route is ever gathered into one row.
+A long path can only be common where every shorter one inside it is. From the places where paths of n
+steps are common, a place being a viewer and a step of their route, all paths of up to 2n steps follow at
+once: each is made of two common ones that overlap or touch. So the number of rounds grows with the
+logarithm of the longest common path, and no route is ever gathered into one row.
 """
 
 from __future__ import annotations
@@ -43,21 +44,24 @@ def common_chapter_paths(views: DataFrame, support: float = 0.01) -> DataFrame:
     """(path, length, viewers): every run of two or more steps that the routes of at least a share
     ``support`` of all viewers contain.
 
-    ``path`` lists the chapters in order, joined by commas. One round per length, until none is common.
+    ``path`` lists the chapters in order, joined by commas.
     """
     steps = stored(route_steps(views), "routes")
     everyone = steps.agg(F.count_distinct("user_id")).first()[0]
     least = max(1, math.ceil(Fraction(str(support)) * everyone))
-    places = steps.select("user_id", "step", F.col("chapter_id").cast("string").alias("path"),
-                          F.col("chapter_id").alias("end"))
-    by_length = []
+    places = steps.select("user_id", "step", F.array("chapter_id").alias("path"))
+    length, by_length = 1, []
     while True:
         common = stored(places.groupBy("path").agg(F.count_distinct("user_id").alias("viewers"))
                         .where(F.col("viewers") >= least), "common-paths")
-        by_length.append(common.select("path", F.lit(len(by_length) + 1).alias("length"), "viewers"))
-        if common.isEmpty():
+        by_length.append(common.select(F.array_join(F.col("path").cast("array<string>"), ",").alias("path"),
+                                       F.size("path").alias("length"), "viewers"))
+        longest = common.where(F.size("path") == length).select("path")
+        if longest.isEmpty():
             return reduce(DataFrame.union, by_length[1:] or by_length)
-        places = stored(places.join(common.select("path"), "path"), "path-places")
-        one_on = places.select("user_id", (F.col("step") - 1).alias("step"), "end")
-        places = places.drop("end").join(one_on, ["user_id", "step"]).select(
-            "user_id", "step", F.concat_ws(",", "path", "end").alias("path"), "end")
+        places = stored(places.join(longest, "path"), "path-places")
+        further = places.withColumn("on", F.explode(F.sequence(F.lit(1), F.lit(length)))).select(
+            "user_id", (F.col("step") - F.col("on")).alias("step"), F.slice("path", -F.col("on"), F.col("on")).alias("rest"))
+        places = places.join(further, ["user_id", "step"]).select(
+            "user_id", "step", F.concat("path", "rest").alias("path"))
+        length *= 2
