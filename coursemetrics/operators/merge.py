@@ -7,7 +7,8 @@ triple, so applying the same batch twice leaves the table unchanged.
 
 ``upsert_events`` keeps the merged table on storage with one folder per batch. Readers merge
 the folders by the same aggregation, so a batch never rewrites earlier files, whatever dates it
-touches, and a write that stops half-way is mended by running its batch again.
+touches, and a write that stops half-way is mended by running its batch again. Earlier batches are
+merged on storage from time to time, so reads don't grow with their number.
 """
 
 from __future__ import annotations
@@ -41,15 +42,21 @@ def merge_events(events: DataFrame) -> DataFrame:
         F.max(F.col("from_export").cast("int")).cast("boolean").alias("in_export"))
 
 
+def _merge_stored(rows: DataFrame) -> DataFrame:
+    """Merge stored events of several batches; each keeps the last batch that carried it."""
+    return rows.groupBy(*EVENT_KEY).agg(F.min("first_received_at").alias("first_received_at"),
+                                        F.max("in_export").alias("in_export"), F.max("batch").alias("batch"))
+
+
 def upsert_events(table_path: str, batch_events: DataFrame, batch: int) -> None:
     """Merge a batch of events (log or export rows) into the table.
 
     Rows whose triple is already present update its receipt time and export flag; new triples
-    are added. Running a batch again, under its own number or another, changes no result. Files
+    are added. Running a batch again, under its own number or a new one, changes no result. Files
     are sorted by viewing time, so a reader of a few days skips most of their row groups.
     """
     merged = merge_events(batch_events).sortWithinPartitions("viewed_at")
-    snapshots.append_batch(merged, table_path, batch)
+    snapshots.append_batch(merged, table_path, batch, _merge_stored)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:

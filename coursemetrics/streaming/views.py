@@ -68,7 +68,8 @@ def start_course_scores_stream(views: DataFrame, chapters: DataFrame, output_pat
         moved = updates.select("course_id", rows_of(F.col("met")).alias("after"), rows_of(
             F.filter("met", lambda m: m["batch_at"] < latest)).alias("before")).join(totals, "course_id")
         snapshots.append_batch(moved.groupBy("course_id").agg(
-            F.sum(points("after") - points("before")).cast("long").alias("change")), output_path, batch_id)
+            F.sum(points("after") - points("before")).cast("long").alias("change")), output_path, batch_id,
+            lambda rows: rows.groupBy("course_id").agg(F.sum("change").alias("change"), F.max("batch").alias("batch")))
 
     return _start(watched, checkpoint, "update", trigger, apply_batch)
 
@@ -103,7 +104,8 @@ def start_view_stream_dedup(views: DataFrame, output_path: str, checkpoint: str,
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")) \
             .select(*DEDUP_KEY, "received_at")
-        snapshots.append_batch(fresh, output_path, batch_id)
+        snapshots.append_batch(fresh, output_path, batch_id,
+                               lambda rows: snapshots.latest_per_key(rows, DEDUP_KEY))
 
     return _start(seen, checkpoint, "update", trigger, apply_batch)
 
@@ -134,7 +136,8 @@ def start_hourly_chapter_views_stream(views: DataFrame, output_path: str, checkp
 
     def start(name: str, rows: DataFrame) -> StreamingQuery:
         def apply_batch(updates: DataFrame, batch_id: int) -> None:
-            snapshots.append_batch(updates, f"{output_path.rstrip('/')}/{name}", batch_id)
+            snapshots.append_batch(updates, f"{output_path.rstrip('/')}/{name}", batch_id,
+                                   lambda rows: snapshots.latest_per_key(rows, HOURLY_KEY))
 
         return _start(rows.groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias(name)),
                       f"{checkpoint.rstrip('/')}/{name}", "update", trigger, apply_batch)
