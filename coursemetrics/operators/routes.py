@@ -31,12 +31,12 @@ def route_steps(views: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("user_id", "day").orderBy("viewed_at", "chapter_id")
     before = seen.groupBy("user_id", "day").agg(F.max(F.struct("viewed_at", "chapter_id")).alias("last")) \
         .select("user_id", "day", F.lag("last.chapter_id").over(days).alias("before"))
-    moves = seen.join(before, ["user_id", "day"]) \
+    moves = seen.join(before.hint("merge"), ["user_id", "day"]) \
         .withColumn("came_from", F.coalesce(F.lag("chapter_id").over(in_day), "before")) \
         .where(~F.col("came_from").eqNullSafe(F.col("chapter_id")))
     earlier = moves.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("steps")).select(
         "user_id", "day", (F.sum("steps").over(days) - F.col("steps")).alias("earlier"))
-    return moves.join(earlier, ["user_id", "day"]).select(
+    return moves.join(earlier.hint("merge"), ["user_id", "day"]).select(
         "user_id", (F.col("earlier") + F.row_number().over(in_day)).alias("step"), "chapter_id")
 
 
@@ -49,19 +49,30 @@ def common_chapter_paths(views: DataFrame, support: float = 0.01) -> DataFrame:
     steps = stored(route_steps(views), "routes")
     everyone = steps.agg(F.count_distinct("user_id")).first()[0]
     least = max(1, math.ceil(Fraction(str(support)) * everyone))
-    places = steps.select("user_id", "step", F.array("chapter_id").alias("path"))
+
+    def common(places: DataFrame, *path: str) -> DataFrame:
+        counted = places.groupBy(*path).agg(F.count_distinct("user_id").alias("viewers")).where(F.col("viewers") >= least)
+        return stored(counted.withColumn("id", F.monotonically_increasing_id()), "common-paths")
+
+    # Places hold the number of their path; only the table of common paths spells them out.
+    found = common(steps, "chapter_id")
+    places = stored(steps.join(found, "chapter_id").select("user_id", "step", "id"), "path-places")
+    paths = found.select("id", F.array("chapter_id").alias("path"))
     length, by_length = 1, []
-    while True:
-        common = stored(places.groupBy("path").agg(F.count_distinct("user_id").alias("viewers"))
-                        .where(F.col("viewers") >= least), "common-paths")
-        by_length.append(common.select(F.array_join(F.col("path").cast("array<string>"), ",").alias("path"),
-                                       F.size("path").alias("length"), "viewers"))
-        longest = common.where(F.size("path") == length).select("path")
-        if longest.isEmpty():
-            return reduce(DataFrame.union, by_length[1:] or by_length)
-        places = stored(places.join(longest, "path"), "path-places")
+    while not by_length or not paths.isEmpty():
+        # Places are many but take little room in files, from which Spark would take them for small enough
+        # to broadcast.
         further = places.withColumn("on", F.explode(F.sequence(F.lit(1), F.lit(length)))).select(
-            "user_id", (F.col("step") - F.col("on")).alias("step"), F.slice("path", -F.col("on"), F.col("on")).alias("rest"))
-        places = places.join(further, ["user_id", "step"]).select(
-            "user_id", "step", F.concat("path", "rest").alias("path"))
+            "user_id", (F.col("step") - F.col("on")).alias("step"), "on", F.col("id").alias("next"))
+        longer = places.withColumnRenamed("id", "first").join(further.hint("merge"), ["user_id", "step"])
+        found = common(longer, "first", "on", "next")
+        spelt = stored(found.join(paths.toDF("first", "head"), "first").join(paths.toDF("next", "tail"), "next").select(
+            "id", "on", F.concat("head", F.slice("tail", -F.col("on"), F.col("on"))).alias("path"), "viewers"), "paths")
+        by_length.append(spelt.select(F.array_join(F.col("path").cast("array<string>"), ",").alias("path"),
+                                      F.size("path").alias("length"), "viewers"))
+        doubled = F.col("on") == length
+        places = stored(longer.where(doubled).join(found.drop("viewers"), ["first", "on", "next"])
+                        .select("user_id", "step", "id"), "path-places")
+        paths = spelt.where(doubled).select("id", "path")
         length *= 2
+    return reduce(DataFrame.union, by_length)

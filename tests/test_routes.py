@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from coursemetrics.operators import routes as paths
 from coursemetrics.operators.routes import common_chapter_paths
 
 COLUMNS = "user_id long, chapter_id long, viewed_at timestamp_ntz"
@@ -44,3 +45,18 @@ def test_no_views_or_no_common_path(spark):
     assert common_chapter_paths(spark.createDataFrame([], COLUMNS)).collect() == []
     alone = [(user, user, datetime(2025, 1, 1)) for user in range(3)]
     assert common_chapter_paths(spark.createDataFrame(alone, COLUMNS)).collect() == []
+
+
+def test_tables_with_a_row_per_step_are_never_broadcast(spark, monkeypatch):
+    """Repetitive rows take little room in files, so their size there says nothing about memory."""
+    plans, store = [], paths.stored
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(paths, "stored", stored)
+    rows = [(user, chapter, datetime(2025, 1, 1 + chapter)) for user in range(3) for chapter in range(4)]
+    assert common_chapter_paths(spark.createDataFrame(rows, COLUMNS)).count() == 6
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "user_id" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
