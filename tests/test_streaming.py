@@ -86,6 +86,19 @@ def test_hourly_stream_counts_late_rows_into_old_windows_after_a_restart(spark,
     assert sorted_rows(got) == sorted_rows(want)
 
 
+def test_hourly_stream_keeps_nothing_but_viewers_in_its_state(spark, tmp_path):
+    # made-up views; one viewer comes twice in an hour
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema, day = "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz", dt.datetime(2025, 3, 1)
+    spark.createDataFrame([(1, 7, day), (1, 7, day), (2, 7, day), (None, 7, day)], schema).write.parquet(src)
+    queries = view_streams.start_hourly_chapter_views_stream(stream_of(spark, src, schema), out, ckpt, ONCE)
+    for query in queries:
+        query.awaitTermination()
+    kept = [[op["operatorName"] for op in query.lastProgress["stateOperators"]] for query in queries]
+    assert kept == [[], ["dedupe"]]
+    assert [tuple(r) for r in view_streams.read_hourly_chapter_views(spark, out).collect()] == [(day, 7, 4, 2)]
+
+
 def test_watermark_stream_drops_only_rows_behind_the_watermark(spark, tmp_path):
     # made-up views: the second file's late row is within the bound, the fourth's is behind it
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
