@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemetrics.operators.pairs import course_co_viewers, course_viewer_entries
+from coursemetrics.operators.pairs import course_viewer_entries, shared_viewers
 from coursemetrics.session import stored
 
 #: Steps that gain less are not taken.
@@ -91,7 +91,8 @@ def communities(links: DataFrame) -> DataFrame:
     own, and no union of two communities would raise the quality of the result by 1e-9. Each round reads
     the links once and stores one row per node and group that it has links to.
     """
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("other"), F.col("weight").cast("long").alias("weight"))
+    both = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"),
+                               F.col("weight").cast("long").alias("weight")), "links-one-way")
     # Each node gets an empty link to itself: also nodes without links into their own group can leave it.
     themselves = both.select(F.explode(F.array("node", "other")).alias("node")).distinct() \
         .select("node", "node", F.lit(0).cast("long"))
@@ -124,7 +125,7 @@ def course_communities(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
     A course that shares no viewers is a community of its own.
     """
-    shared = course_co_viewers(views, chapters).toDF("a", "b", "weight")
-    found = communities(shared).toDF("course_id", "community_id")
-    return course_viewer_entries(views, chapters).select("course_id").distinct().join(found, "course_id", "left") \
+    viewed = stored(course_viewer_entries(views, chapters), "course-viewers")
+    found = communities(shared_viewers(viewed).toDF("a", "b", "weight")).toDF("course_id", "community_id")
+    return viewed.select("course_id").distinct().join(found, "course_id", "left") \
         .select("course_id", F.coalesce("community_id", "course_id").alias("community_id"))

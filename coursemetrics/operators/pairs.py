@@ -117,7 +117,12 @@ def course_viewer_entries(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 def course_co_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """(course_a, course_b, shared_viewers) for course pairs with at least one common viewer."""
-    gram = block_gram(course_viewer_entries(views, chapters), "user_id", "course_id")
+    return shared_viewers(course_viewer_entries(views, chapters))
+
+
+def shared_viewers(entries: DataFrame) -> DataFrame:
+    """The same from distinct (user_id, course_id) rows."""
+    gram = block_gram(entries, "user_id", "course_id")
     return gram.select(F.col("item_a").alias("course_a"), F.col("item_b").alias("course_b"),
                        F.round("dot").cast("long").alias("shared_viewers"))
 

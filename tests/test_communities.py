@@ -58,3 +58,16 @@ def test_courses_without_shared_viewers_stay_alone(spark):
     got = sorted(tuple(r) for r in course_communities(views, chapters).collect())
     assert got == [(1, 1), (2, 1), (3, 3)]
     assert course_communities(views.limit(0), chapters).count() == 0
+
+
+def test_links_are_worked_out_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows.add(len(part))
+            yield part
+
+    links = spark.createDataFrame([(1, 2, 5), (2, 3, 1), (3, 4, 5)], LINKS).mapInPandas(counted, LINKS)
+    assert {tuple(r) for r in communities(links).collect()} == {(1, 1), (2, 1), (3, 3), (4, 3)}
+    assert rows.value == 3
