@@ -119,13 +119,13 @@ def search(lines: DataFrame, stop_words: DataFrame, questions: DataFrame, k: int
     repeats, by_length = 1.2, 0.75
     index = search_index(lines, stop_words).select("word", "course_id", "chapter_id", "n")
     files = index.groupBy("course_id", "chapter_id").agg(F.sum("n").alias("length"))
-    size = files.agg(F.count(F.lit(1)).alias("files"), F.avg("length").alias("usual"))
+    size = files.agg(F.struct(F.count(F.lit(1)).alias("files"), F.avg("length").alias("usual"))).scalar()
     asked = questions.select("question").dropna().distinct()
     asked = remove_stopwords(explode_tokens(asked, "question", ("question",)), stop_words).distinct()
     # Only words that were asked for are kept before chapters are counted and weighed.
     found = index.join(asked.select("word").distinct(), "word")
-    rarity = found.groupBy("word").agg(F.count(F.lit(1)).alias("having")).crossJoin(F.broadcast(size)).select(
-        "word", "usual", F.ln(1 + (F.col("files") - F.col("having") + 0.5) / (F.col("having") + 0.5)).alias("rarity"))
+    rarity = found.groupBy("word").agg(F.count(F.lit(1)).alias("having")).select(
+        "word", size["usual"].alias("usual"), F.ln(1 + (size["files"] - F.col("having") + 0.5) / (F.col("having") + 0.5)).alias("rarity"))
     length = 1 - by_length + by_length * F.col("length") / F.col("usual")
     weighed = found.join(rarity, "word").join(files, ["course_id", "chapter_id"]).select(
         "word", "course_id", "chapter_id",
