@@ -12,6 +12,8 @@ Every line is held against three rules; a line that breaks one is removed:
 Near-copies share their lines too, but not because these are boilerplate. A line is therefore found with
 a sign of the rest of its document: the least hash of two neighbouring words, which near-copies mostly
 have in common. It is boilerplate only if it has many signs, and at least half as many as documents.
+Every task is told all boilerplate lines, so that texts stay where they are read. Only where there are
+too many of these lines to hold is each text joined to its own.
 
 A document is rejected when too many of its words stood in removed lines, or when it fails
 the base rules on length and repetition.
@@ -34,6 +36,8 @@ from coursemetrics.llm.words import WORD, word_numbers
 
 #: Signs that a line must be found with to be boilerplate, and its least characters.
 BOILERPLATE_SIGNS, _LINE_LENGTH = 10, 12
+#: The most boilerplate lines, eight bytes each, that every task is told.
+TOLD_LINES = 500_000
 SEPARATORS = frozenset("| > » › • · / - – — :: >> ||".split())
 PUNCTUATION = regex.compile(r"[\p{P}\p{S}]")
 #: The same for ASCII text, and a quick look at what could be punctuation in any other.
@@ -87,8 +91,8 @@ def signs_of_lines(text: str) -> tuple[list[int], list[int]]:
     return list(told), list(told.values())
 
 
-def boilerplate_lines(docs: DataFrame, signs: int = BOILERPLATE_SIGNS, text_col: str = "text") -> DataFrame:
-    """``text_hash, lines``: for each text with boilerplate, the hashes of those lines."""
+def lines_of_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``text_hash, line, sign``: each line of a text by its hash, with a sign of the text's other lines."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -100,11 +104,14 @@ def boilerplate_lines(docs: DataFrame, signs: int = BOILERPLATE_SIGNS, text_col:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["text_hash", "line", "sign"])
 
     texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).where("text is not null")
-    held = stored(texts.mapInArrow(lines, "text_hash long, line long, sign long").distinct(), "lines")
-    common = stored(held.groupBy("line", "sign").agg(F.count("*").alias("n"))
-                    .groupBy("line").agg(F.count("*").alias("signs"), F.sum("n").alias("n"))
-                    .where((F.col("signs") >= signs) & (2 * F.col("signs") >= F.col("n"))).select("line"), "common-lines")
-    return stored(held.join(common, "line").groupBy("text_hash").agg(F.collect_list("line").alias("lines")), "boilerplate")
+    return stored(texts.mapInArrow(lines, "text_hash long, line long, sign long").distinct(), "lines")
+
+
+def boilerplate_lines(held: DataFrame, signs: int = BOILERPLATE_SIGNS) -> DataFrame:
+    """``line``: the hashes of those lines of ``lines_of_texts`` that are boilerplate."""
+    return stored(held.groupBy("line", "sign").agg(F.count("*").alias("n"))
+                  .groupBy("line").agg(F.count("*").alias("signs"), F.sum("n").alias("n"))
+                  .where((F.col("signs") >= signs) & (2 * F.col("signs") >= F.col("n"))).select("line"), "common-lines")
 
 
 def repeated_words(words: list[str], width: int = 5) -> int:
@@ -127,7 +134,7 @@ def repeated_words(words: list[str], width: int = 5) -> int:
     return int(np.count_nonzero(np.cumsum(change)))
 
 
-def report(text: str, boilerplate: set[int]) -> tuple:
+def report(text: str, boilerplate: set[int] | frozenset[int]) -> tuple:
     """All figures of one text, in the order of the report's columns."""
     words, seen, dup_lines, lost, kept = [], set(), 0, 0, []
     lines = text.split("\n")
@@ -146,25 +153,35 @@ def report(text: str, boilerplate: set[int]) -> tuple:
 
 
 def clean_lines(docs: DataFrame, max_lost: float = 0.5, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", told_lines: int = TOLD_LINES) -> DataFrame:
     """One row per document: its figures, ``base_failed``, ``kept`` and ``clean_text``.
 
     ``kept`` is false for texts of under 10 words, texts with over 20% of their words in
     repeated five-word windows, and texts that lose over ``max_lost`` of their words with the
     removed lines. NULL and empty texts have no words, so they are not kept. Repeated rows
-    get a row each; an empty table gives an empty result; other columns are ignored.
+    get a row each; an empty table gives an empty result; other columns are ignored. With over
+    ``told_lines`` boilerplate lines, texts are shuffled to meet their own; the result is the same.
     """
+    held = lines_of_texts(docs, text_col)
+    common = boilerplate_lines(held)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    if common.count() <= told_lines:
+        known = frozenset(common.toArrow()["line"].to_pylist())
+        texts = texts.withColumn("lines", F.lit(None).cast("array<long>"))
+    else:
+        known = frozenset()
+        own = held.join(common, "line").groupBy("text_hash").agg(F.collect_list("line").alias("lines"))
+        texts = texts.join(stored(own, "boilerplate"), "text_hash", "left")
+
     @F.arrow_udf(_REPORT)
     def figures(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        told = (report(t or "", set(found or ())) for t, found in zip(texts.to_pylist(), lines.to_pylist()))
+        told = (report(t or "", known or set(found or ())) for t, found in zip(texts.to_pylist(), lines.to_pylist()))
         columns = list(zip(*told)) or [[]] * 8
         names = [part.split()[0] for part in _REPORT.split(",")]
         arrays = [pa.array(c, pa.int64()) for c in columns[:-1]] + [pa.array(columns[-1], pa.string())]
         return pa.StructArray.from_arrays(arrays, names)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
-    told = (texts.join(boilerplate_lines(docs, text_col=text_col), "text_hash", "left")
-            .select(F.col("id").alias(id_col), figures("text", "lines").alias("r")).select(id_col, "r.*"))
+    told = texts.select(F.col("id").alias(id_col), figures("text", "lines").alias("r")).select(id_col, "r.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return told.withColumns({
         "base_failed": failed,

@@ -92,6 +92,24 @@ def test_lines_of_copies_are_no_boilerplate(spark):
     assert all(r.kept and not r.n_lines_removed for r in clean_lines(documents(spark, rows)).collect())
 
 
+def test_texts_are_not_shuffled_to_lose_their_boilerplate(spark):
+    """Nor does the result depend on whether tasks can be told all boilerplate lines."""
+    rng, words = random.Random(10), vocabulary(300)
+    rows = odd_documents() + [(900 + i, f"{prose(rng, words, 40)}\nMade-up notice number {i % 2}", "en", "s", 1) for i in range(60)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = clean_lines(documents(spark, rows))
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        got = cleaned.collect()
+        joined = clean_lines(documents(spark, rows), told_lines=0).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in plan and "Join" not in plan
+    assert sum(r.n_lines_removed for r in got) >= 60
+    assert sorted(map(repr, got)) == sorted(map(repr, joined))
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts_and_cache(spark, tmp_path, name):
     rows = odd_documents() + [(800, "a▁b  c <s> </s>", None, None, 1), (801, "a b  c <s> </s>", None, None, 1)]
