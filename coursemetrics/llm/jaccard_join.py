@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from coursemetrics.llm.few import join_few
 from coursemetrics.llm.near_duplicates import connected, named_groups
 from coursemetrics.llm.stored import stored
 
@@ -173,7 +174,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Dat
     """Those of the pairs ``a, b`` whose whole sets overlap enough."""
     pairs = stored(pairs, "candidate-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-texts")
-    found = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
+    found = stored(join_few(texts, wanted, ["node"]).groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -221,24 +222,24 @@ def _met_others(met: DataFrame, levels: DataFrame, sets: DataFrame, roots: DataF
     """Pairs of sets that met, are not in one group yet, and may be linked."""
     rows = stored(met.withColumn("segment", F.expr("unit >> 3"))
                   .join(levels.withColumn("own", F.lit(1)), ["node", "segment"], "left")
-                  .join(sets.select("node", "n_shingles", "parity"), "node").join(roots, "node", "left")
-                  .select("key", "node", F.coalesce("root", "node").alias("root"), F.col("n_shingles").alias("size"), "parity",
+                  .join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"),
                           F.expr("(unit & 2) >> 1").alias("lacks"),
                           F.expr("if(unit & 1 = 1, coalesce(level, 0), 0)").alias("level")), "index-entries")
     open_keys = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.max("level").alias("asks"), F.min("root").alias("r"),
                                                F.max("root").alias("s")).where("asks > 0 and r < s")
                        .select("key", F.ceil(F.col("n") / _PART_ROWS).cast("int").alias("parts"), "n"), "open-keys")
     tasks = int((open_keys.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0) // _TASK_ROWS + 1)
-    left = rows.join(open_keys.drop("n"), "key")
     # Large keys are compared in parts: each entry is held in one of them, and asks in all.
-    held = left.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn("asks", F.lit(False))
-    asking = (left.where("level > 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .withColumn("asks", F.lit(True)))
+    left = (rows.join(open_keys.drop("n"), "key").withColumn("home", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+            .join(sets.select("node", F.col("n_shingles").alias("size"), "parity"), "node")
+            .withColumn("part", F.explode(F.when(F.col("level") > 0, F.sequence(F.lit(0), F.col("parts") - 1))
+                                          .otherwise(F.array("home"))))
+            .withColumn("held", F.col("part") == F.col("home")).drop("parts", "home"))
 
     def compared(task: pd.DataFrame) -> pd.DataFrame:
         task = task.sort_values(["key", "part", "root"], ignore_index=True)
         columns = {c: task[c].to_numpy() for c in ("node", "size", "lacks", "level")}
-        parity, asks, holds = task["parity"].to_numpy(), np.flatnonzero(task["asks"]), np.flatnonzero(~task["asks"])
+        parity, asks, holds = task["parity"].to_numpy(), np.flatnonzero(task["level"] > 0), np.flatnonzero(task["held"])
 
         def bounds(*names: str) -> list[np.ndarray]:
             """Per asking row, where the held rows that equal it in these columns begin and end."""
@@ -257,7 +258,7 @@ def _met_others(met: DataFrame, levels: DataFrame, sets: DataFrame, roots: DataF
                     found.add((columns["node"][i], columns["node"][j]))
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    return (held.unionByName(asking).groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(tasks)))
+    return (left.groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(tasks)))
             .applyInPandas(compared, "a long, b long").distinct())
 
 
@@ -290,7 +291,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, id_col: s
     entries = _entries(texts, scheme, width)
     shared = stored(entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"))
                     .where("least < most"), "shared-keys")
-    met = stored(entries.join(shared, "key"), "met-entries").distinct()
+    met = stored(stored(entries.join(shared, "key"), "met-entries").distinct(), "distinct-entries")
     levels = stored(_levels(met, sets), "levels")
     links = _linked(_met_firsts(met, levels, sets, scheme), texts, percent, width)
     roots = stored(connected(links), "first-groups")

@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
+from coursemetrics.llm import jaccard_join
 from coursemetrics.llm.jaccard_join import Scheme, jaccard_groups, parities, shingles
+from coursemetrics.llm.stored import stored
 from tests.llm.rows import documents, odd_documents, prose, vocabulary
 
 
@@ -67,6 +69,20 @@ def test_groups_match_all_pairs(spark, percent, width, passage_words):
     assert len(sizes) > 60 and sum(n > 4 for n in sizes) >= 6
 
 
+def test_sets_are_not_copied_to_every_index_entry(spark, monkeypatch):
+    """What describes a set is written once a row and once a set; index entries are narrow."""
+    written = []
+
+    def noted(df, label):
+        written.append((label, df.columns))
+        return stored(df, label)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    jaccard_groups(documents(spark, corpus(60)[-60:])).count()
+    assert "index-entries" in dict(written)
+    assert [label for label, columns in written if "parity" in columns] == ["shingle-sets", "distinct-sets"]
+
+
 @pytest.mark.parametrize("percent", [50, 85, 97])
 def test_linked_sets_meet_and_pass_the_parity_check(percent):
     """With any units skipped that may be, a set still meets every linked set that is not smaller."""
