@@ -8,7 +8,8 @@ share are then hashed in full, by two independent hashes, and words are removed
 document with a smaller id has the same window.
 
 Rows with the same hash are combined within each batch before they are shuffled, so a passage
-found in a third of all documents costs one row a batch.
+found in a third of all documents costs one row a batch. Only texts that share an anchor, and then
+those with a repeated window, are shuffled themselves.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from coursemetrics.llm.few import join_few
 from coursemetrics.llm.stored import stored
 from coursemetrics.llm.words import WORD
 
@@ -67,14 +69,15 @@ def _combined(keys, keys2, docs, rows, starts, mutual: bool) -> pa.RecordBatch:
 
     Windows that a smaller document of the same batch has are sure already and get a key of
     their own; the others are compared across batches. With ``mutual``, the smallest document
-    is sure as well once any other has the window.
+    is sure as well once any other has the window. Rows stay in the order of documents, in which
+    they compress best.
     """
     order = np.lexsort((docs, keys2, keys))
-    keys, keys2, docs, rows, starts = (x[order] for x in (keys, keys2, docs, rows, starts))
     fresh = np.ones(len(keys), bool)
-    fresh[1:] = (keys[1:] != keys[:-1]) | (keys2[1:] != keys2[:-1])
-    first = np.flatnonzero(fresh)
-    group = np.cumsum(fresh) - 1
+    fresh[1:] = (np.diff(keys[order]) != 0) | (np.diff(keys2[order]) != 0)
+    first = order[fresh]
+    group = np.empty(len(keys), np.int64)
+    group[order] = np.cumsum(fresh) - 1
     later = docs > docs[first][group] if len(first) else np.zeros(0, bool)
     sure = later.copy()
     if mutual and len(first):
@@ -147,7 +150,7 @@ def repeated_window_starts(docs: DataFrame, width: int = 50, id_col: str = "doc_
             yield from _found(batch, around, width, False, True)
 
     shared = stored(_replies(texts.mapInArrow(anchors, _ROWS), "least < most"), "shared-anchors")
-    near = texts.join(shared, ["doc", "row"])
+    near = join_few(texts, shared, ["doc", "row"])
     return stored(_replies(near.mapInArrow(windows, _ROWS), "least < doc"), "repeated-windows")
 
 
@@ -177,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
             [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
             ["n_words", "n_removed", "kept_text"])
 
-    texts = docs.select(F.col(id_col), F.hash(text_col).alias("_row"), F.col(text_col).alias("_text"))
-    repeated = repeated_window_starts(docs, width, id_col, text_col)
-    joined = texts.join(repeated, (texts[id_col] == repeated["doc"]) & (texts["_row"] == repeated["row"]), "left")
-    return joined.select(id_col, kept("_text", "starts").alias("r")).select(id_col, "r.*")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("row"),
+                        F.col(text_col).alias("text"))
+    joined = join_few(texts, repeated_window_starts(docs, width, id_col, text_col), ["doc", "row"], "left")
+    return joined.select(F.col("id").alias(id_col), kept("text", "starts").alias("r")).select(id_col, "r.*")

@@ -5,7 +5,9 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from coursemetrics.llm import few
 from coursemetrics.llm.near_duplicates import connected, drop_near_duplicates, linked_points, near_duplicate_groups
 from coursemetrics.llm.near_duplicates import build_tree, shards_of
 from coursemetrics.llm.repeated_passages import COVERS, remove_repeated_passages
@@ -144,6 +146,36 @@ def test_repeated_passages_match_brute_force(spark, width):
     assert sum(w[2] for w in want) > 1000
 
 
+def test_only_texts_with_a_repeated_passage_are_shuffled(spark):
+    """All others of a partition stay together."""
+    rng, words = random.Random(12), vocabulary(300)
+    passage = prose(rng, words, 60)
+    rows = [(i, prose(rng, words, 80) + (" " + passage if i % 10 == 0 else ""), "en", "s", 1) for i in range(120)]
+    table = documents(spark, rows).repartitionByRange(4, "doc_id").localCheckpoint()
+    read_in = {r.doc_id: r.part for r in table.select("doc_id", F.spark_partition_id().alias("part")).collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = remove_repeated_passages(table).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [r.doc_id for r in sorted(got) if r.n_removed] == list(range(10, 120, 10))
+    moves = {(read_in[r.doc_id], r.part) for r in got if not r.n_removed}
+    assert len(moves) == len({part for _, part in moves}) == 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("places", [64, 1 << 26])
+def test_join_of_few_rows_is_a_join(spark, monkeypatch, how, places):
+    """With NULL and repeated keys, and whether or not the bit map tells keys apart."""
+    monkeypatch.setattr(few, "PLACES", places)
+    texts = spark.createDataFrame([(i % 90 if i % 7 else None, i % 3, f"text {i}") for i in range(300)], "a long, b int, text string")
+    some = spark.createDataFrame([(i % 20 * 5, i % 3, i) for i in range(40)] + [(None, 1, 99)], "a long, b int, n long")
+    got, want = few.join_few(texts, some, ["a", "b"], how), texts.join(some, ["a", "b"], how)
+    assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert few.join_few(texts, some.limit(0), ["a", "b"], how).count() == (300 if how == "left" else 0)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, odd_documents()).limit(0)
     assert near_duplicate_groups(empty).count() == 0
